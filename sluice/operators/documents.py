@@ -185,17 +185,17 @@ def instance_changes(normalized: DataFrame) -> DataFrame:
             .drop("tasks", "form_values", "document_rejected"))
 
 
-def task_changes(normalized: DataFrame, accepted_only: bool = True) -> DataFrame:
-    """Task changes, one per task element, in array position ``pos``."""
+def task_changes(normalized: DataFrame, accepted_only: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Task changes, one per task element, in array position ``pos``; ``carry`` columns pass through."""
     src = normalized.filter(~F.col("document_rejected")) if accepted_only else normalized
     return (src.select("seq", "corp_id", "fetched_at", F.col("request_instance_id").alias("process_instance_id"),
-                       F.explode("tasks").alias("t"))
-            .select("seq", "corp_id", "process_instance_id", "fetched_at", "t.*")
+                       *carry, F.explode("tasks").alias("t"))
+            .select("seq", "corp_id", "process_instance_id", "fetched_at", *carry, "t.*")
             .drop("start_time_text", "end_time_text"))
 
 
-def _field_rows(normalized: DataFrame) -> DataFrame:
-    return (normalized.select("seq", "corp_id", "process_code", "fetched_at", "document_rejected",
+def _field_rows(normalized: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return (normalized.select("seq", "corp_id", "process_code", "fetched_at", "document_rejected", *carry,
                               F.explode("form_values").alias("f"))
             .filter(F.col("f.id").isNotNull() & (F.col("f.id") != ""))
             .select("seq", F.col("f.pos").alias("pos"), "corp_id", "process_code", "fetched_at",
@@ -203,13 +203,13 @@ def _field_rows(normalized: DataFrame) -> DataFrame:
                     F.coalesce(F.col("f.name"), F.lit("")).alias("field_name"),
                     F.col("f.componentType").alias("field_type"),
                     F.col("f.raw_payload").alias("raw_payload"),
-                    "document_rejected")
+                    "document_rejected", *carry)
             .withColumn("field_too_long", _too_long(None, FIELD_WIDTHS)))
 
 
-def field_changes(normalized: DataFrame, accepted_only: bool = True) -> DataFrame:
+def field_changes(normalized: DataFrame, accepted_only: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Form-field definitions keyed by template, one per component with a non-empty id."""
-    rows = _field_rows(normalized)
+    rows = _field_rows(normalized, carry)
     if accepted_only:
         rows = rows.filter(~F.col("document_rejected") & ~F.col("field_too_long"))
     return rows.drop("document_rejected", "field_too_long")

@@ -15,9 +15,21 @@ from sluice.sources.landed import read_landed
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
 
 
+# Landed tables whose rows may repeat as exact copies of one key.
+COPY_KEYS = {
+    "process_template": ("corp_id", "process_code"),
+    "backfill_cursor": ("corp_id", "process_code", "window_start", "window_end"),
+    "stream_records": ("topic", "partition", "offset"),
+}
+
+
 def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan a landed table; tables that may hold copies of a key keep one per key."""
     configure(spark)
-    return read_landed(spark, folder, name)
+    df = read_landed(spark, folder, name)
+    if name in COPY_KEYS:
+        df = df.dropDuplicates(list(COPY_KEYS[name]))
+    return df
 
 
 def as_of_literal(as_of: str):
