@@ -72,3 +72,20 @@ def list_templates(spark: SparkSession, folder: str, enabled_only: bool = True)
         t = t.filter(F.col("enabled") & ~F.col("is_deleted"))
     w = Window.partitionBy("corp_id").orderBy("process_code")
     return t.select("corp_id", "process_code", "name", F.row_number().over(w).cast("int").alias("rank"))
+
+
+# DuckDB statements over the landed tables that state what the jobs return.
+LIST_TEMPLATES_SQL = """
+SELECT corp_id, process_code, name,
+       CAST(row_number() OVER (PARTITION BY corp_id ORDER BY process_code) AS INTEGER) AS rank
+FROM (SELECT DISTINCT * FROM process_template) WHERE enabled AND NOT is_deleted
+"""
+
+UPDATE_TEMPLATES_SQL = """
+SELECT t.corp_id, t.process_code,
+       CASE WHEN s.corp_id IS NOT NULL THEN TIMESTAMPTZ '2026-07-01 00:00:00+00' ELSE t.last_sync_at END AS last_sync_at,
+       CASE WHEN s.corp_id IS NOT NULL THEN TIMESTAMPTZ '2026-07-01 00:00:00+00' ELSE t.updated_at END AS updated_at
+FROM (SELECT DISTINCT * FROM process_template) t
+LEFT JOIN (SELECT DISTINCT corp_id, process_code FROM backfill_cursor) s
+  ON s.corp_id = t.corp_id AND s.process_code = t.process_code
+"""
