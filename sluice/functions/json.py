@@ -57,8 +57,44 @@ def is_number_kind(k: Column) -> Column:
     return k.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
 
 
+def fields(v: Column, path: str = "$") -> Column:
+    """The object at ``path`` as ``map<string, variant>``; NULL for other values."""
+    return F.try_variant_get(v, path, "map<string,variant>")
+
+
 def is_object(v: Column, path: str = "$") -> Column:
-    return F.coalesce(kind(v, path).startswith("OBJECT"), F.lit(False))
+    # Casting to an empty struct recognises objects without copying or
+    # describing their contents.
+    return F.try_variant_get(v, path, "struct<>").isNotNull()
+
+
+def field_kinds(v: Column) -> Column:
+    """Kinds of an object's top-level fields as ``map<key, kind>`` from one schema pass.
+
+    Kinds are those of :func:`kind` with nested types shortened to 'OBJECT' or
+    'ARRAY'; keys with unusual characters keep the backquotes Spark puts around
+    them.  NULL when the value is not an object.
+    """
+    s = F.schema_of_variant(v)
+    inner = F.when(s.startswith("OBJECT<"), F.substring(s, F.lit(8), F.length(s) - 8))
+    # Keys with unusual characters are never the known ones: blank them first
+    # so their text cannot be mistaken for structure.
+    inner = F.regexp_replace(inner, r"`(?:[^`]|``)*`", "_q_")
+    for _ in range(6):
+        inner = F.regexp_replace(inner, r"(OBJECT|ARRAY)<[^<>]*>", "$1")
+    inner = F.regexp_replace(inner, r"(^|, )_q_: [A-Z]+(\([0-9,]+\))?", "")
+    inner = F.regexp_replace(inner, r"^, ", "")
+    return F.when(inner == "", F.create_map().cast("map<string,string>")).otherwise(
+        F.str_to_map(inner, F.lit(", "), F.lit(": ")))
+
+
+def kind_in(kinds: Column, key: str, allowed: tuple[str, ...], optional: bool = True) -> Column:
+    """The field's kind is one of ``allowed`` (or, if ``optional``, the field is absent)."""
+    k = kinds[key]
+    ok = k.isin(*allowed)
+    if optional:
+        ok = k.isNull() | ok
+    return F.coalesce(ok, F.lit(False))
 
 
 def is_array(v: Column, path: str) -> Column:
@@ -76,10 +112,9 @@ def is_null_or_absent(v: Column, path: str) -> Column:
 
 def to_text(v: Column) -> Column:
     """Serialize a VARIANT back to compact JSON; JSON null gives SQL NULL."""
-    return F.when(F.schema_of_variant(v) != "VOID", F.to_json(v))
+    return F.when(~F.is_variant_null(v), F.to_json(v))
 
 
 def key_count(v: Column) -> Column:
     """Number of top-level keys of a JSON object, NULL for other values."""
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"),
-                  F.size(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))))
+    return F.size(F.map_keys(fields(v)))

@@ -51,6 +51,13 @@ def parse_api_time(text: Column, zone: str = DEFAULT_ZONE) -> Column:
                              zone_of_value),
     ).otherwise(F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
 
+    # Fast path for the common 'yyyy-MM-dd HH:mm:ss' wall-clock form.  The text
+    # is read as UTC (the session zone that ``sluice.session.configure`` sets)
+    # and shifted from ``zone``.
+    plain = (F.length(t) == 19) & (F.substring(t, 11, 1) == " ") & (F.substring(t, 5, 1) == "-")
+    from_plain = F.to_utc_timestamp(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")), zone)
+
     return (F.when(t.isNull() | (t == ""), F.lit(None).cast("timestamp"))
+            .when(plain & from_plain.isNotNull(), from_plain)
             .when(t.rlike(_NUMBER), from_number)
             .when(t.rlike(_DATE_TIME), from_date_time))

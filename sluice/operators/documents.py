@@ -38,48 +38,90 @@ TASK_WIDTHS = {
 FIELD_WIDTHS = {"corp_id": 64, "process_code": 128, "field_id": 128, "field_name": 256, "field_type": 64}
 
 
+_STRINGY = ("STRING", "VOID")
+_NUMBERS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
 def _array_valid(arr: Column, element_ok) -> Column:
     """Absent arrays pass; present ones need every element to pass."""
     return F.coalesce(F.forall(arr, element_ok), F.lit(True))
 
 
-def _task_ok(t: Column) -> Column:
-    task_id_kind = J.kind(t, "$.taskId")
-    ok = J.is_object(t) & J.is_string(t, "$.status")
-    ok = ok & (task_id_kind.isNull() | task_id_kind.isin("VOID", "STRING") | J.is_number_kind(task_id_kind))
+def _task_ok(kinds: Column) -> Column:
+    """One task element, given its field kinds."""
+    task_id = kinds["taskId"]
+    ok = kinds.isNotNull() & J.kind_in(kinds, "status", ("STRING",), optional=False)
+    ok = ok & (task_id.isNull() | task_id.isin(*_STRINGY, *_NUMBERS) | task_id.startswith("DECIMAL"))
     for name in TASK_OPTIONAL_STRINGS:
-        ok = ok & J.is_optional_string(t, f"$.{name}")
+        ok = ok & J.kind_in(kinds, name, _STRINGY)
     return ok
 
 
-def _form_value_ok(f: Column) -> Column:
-    ok = J.is_object(f)
+def _form_value_ok(kinds: Column) -> Column:
+    ok = kinds.isNotNull()
     for name in FORM_VALUE_FIELDS:
-        ok = ok & J.is_optional_string(f, f"$.{name}")
+        ok = ok & J.kind_in(kinds, name, _STRINGY)
     return ok
 
 
+def _with_kinds(docs: DataFrame) -> DataFrame:
+    """Describe the document, its originator and every task and form value once."""
+    d = F.col("doc")
+    return docs.select(
+        "*",
+        J.field_kinds(d).alias("_kinds"),
+        J.field_kinds(J.at(d, "$.originator")).alias("_originator_kinds"),
+        F.transform(J.elements(d, "$.tasks"), J.field_kinds).alias("_task_kinds"),
+        F.transform(J.elements(d, "$.formComponentValues"), J.field_kinds).alias("_form_kinds"))
+
+
+def _kinds_valid() -> Column:
+    kinds, originator = F.col("_kinds"), F.col("_originator_kinds")
+    ok = J.kind_in(kinds, "status", ("STRING",), optional=False)
+    for name in DOC_OPTIONAL_STRINGS:
+        ok = ok & J.kind_in(kinds, name, _STRINGY)
+    for name in DOC_OPTIONAL_ARRAYS:
+        ok = ok & J.kind_in(kinds, name, ("ARRAY",))
+    originator_ok = originator.isNotNull()
+    for name in ORIGINATOR_FIELDS:
+        originator_ok = originator_ok & J.kind_in(originator, name, _STRINGY)
+    ok = ok & (kinds["originator"].isNull() | ((kinds["originator"] == "OBJECT") & originator_ok))
+    ok = ok & _array_valid(F.col("_task_kinds"), _task_ok)
+    ok = ok & _array_valid(F.col("_form_kinds"), _form_value_ok)
+    return F.coalesce(ok, F.lit(False))
+
+
 def document_valid(d: Column) -> Column:
-    """True when the ``result`` object matches the document schema (unknown keys allowed)."""
-    ok = J.is_string(d, "$.status")
+    """True when a ``result`` object matches the document schema (unknown keys allowed).
+
+    For whole tables use :func:`validate_details`, which describes each object
+    once instead of once per checked field.
+    """
+    kinds = J.field_kinds(d)
+    ok = J.kind_in(kinds, "status", ("STRING",), optional=False)
     for name in DOC_OPTIONAL_STRINGS:
-        ok = ok & J.is_optional_string(d, f"$.{name}")
+        ok = ok & J.kind_in(kinds, name, _STRINGY)
     for name in DOC_OPTIONAL_ARRAYS:
-        ok = ok & (J.kind(d, f"$.{name}").isNull() | J.is_array(d, f"$.{name}"))
-    originator_kind = J.kind(d, "$.originator")
-    originator_ok = J.is_object(d, "$.originator")
+        ok = ok & J.kind_in(kinds, name, ("ARRAY",))
+    originator = J.field_kinds(J.at(d, "$.originator"))
+    originator_ok = originator.isNotNull()
     for name in ORIGINATOR_FIELDS:
-        originator_ok = originator_ok & J.is_optional_string(d, f"$.originator.{name}")
-    ok = ok & (originator_kind.isNull() | originator_ok)
-    ok = ok & _array_valid(J.elements(d, "$.tasks"), _task_ok)
-    ok = ok & _array_valid(J.elements(d, "$.formComponentValues"), _form_value_ok)
+        originator_ok = originator_ok & J.kind_in(originator, name, _STRINGY)
+    ok = ok & (kinds["originator"].isNull() | ((kinds["originator"] == "OBJECT") & originator_ok))
+    ok = ok & _array_valid(F.transform(J.elements(d, "$.tasks"), J.field_kinds), _task_ok)
+    ok = ok & _array_valid(F.transform(J.elements(d, "$.formComponentValues"), J.field_kinds), _form_value_ok)
     return F.coalesce(ok, F.lit(False))
 
 
 def validate_details(parsed: DataFrame) -> DataFrame:
-    """Rows whose fetch is 'ok', with ``reject_reason`` NULL or 'invalid_schema'."""
-    return (parsed.filter(F.col("fetch_status") == "ok")
-            .withColumn("reject_reason", F.when(~document_valid(F.col("doc")), F.lit("invalid_schema"))))
+    """Rows whose fetch is 'ok', with ``reject_reason`` NULL or 'invalid_schema'.
+
+    Every object is described once with ``schema_of_variant`` and field kinds
+    are read from that description instead of probing every path.
+    """
+    described = _with_kinds(parsed.filter(F.col("fetch_status") == "ok"))
+    return (described.withColumn("reject_reason", F.when(~_kinds_valid(), F.lit("invalid_schema")))
+            .drop("_kinds", "_originator_kinds", "_task_kinds", "_form_kinds"))
 
 
 def valid_documents(parsed: DataFrame) -> DataFrame:
@@ -90,39 +132,38 @@ def _first_non_empty(*cols: Column) -> Column:
     return F.coalesce(*[F.nullif(c, F.lit("")) for c in cols[:-1]], cols[-1])
 
 
-def _task_struct(t: Column, i: Column, instance_id: Column, zone: str) -> Column:
-    task_id = F.coalesce(J.text(t, "$.taskId"), F.concat(F.lit("task_"), instance_id, F.lit("_"), i.cast("string")))
+TASK_FIELDS = ("taskId", "activityId", "nodeName", "status", "result", "userId", "userName", "deptId",
+               "deptName", "startTime", "endTime", "remark")
+_TASK_TYPE = "array<struct<" + ",".join(f"{n}:string" for n in TASK_FIELDS) + ">>"
+_FORM_TYPE = "array<struct<" + ",".join(f"{n}:string" for n in FORM_VALUE_FIELDS) + ">>"
+
+
+def _task_struct(t: Column, raw: Column, i: Column, instance_id: Column, zone: str) -> Column:
+    task_id = F.coalesce(t["taskId"], F.concat(F.lit("task_"), instance_id, F.lit("_"), i.cast("string")))
     return F.struct(
         i.alias("pos"),
         task_id.alias("task_id"),
         (i + 1).alias("task_order"),
-        J.text(t, "$.activityId").alias("activity_id"),
-        J.text(t, "$.nodeName").alias("node_name"),
-        J.text(t, "$.status").alias("status"),
-        J.text(t, "$.result").alias("result"),
-        J.text(t, "$.userId").alias("approver_user_id"),
-        J.text(t, "$.userName").alias("approver_user_name"),
-        J.text(t, "$.deptId").alias("approver_dept_id"),
-        J.text(t, "$.deptName").alias("approver_dept_name"),
-        J.text(t, "$.startTime").alias("start_time_text"),
-        J.text(t, "$.endTime").alias("end_time_text"),
-        parse_api_time(J.text(t, "$.startTime"), zone).alias("start_time"),
-        parse_api_time(J.text(t, "$.endTime"), zone).alias("end_time"),
-        J.text(t, "$.remark").alias("remark"),
-        J.to_text(t).alias("raw_payload"),
+        t["activityId"].alias("activity_id"),
+        t["nodeName"].alias("node_name"),
+        t["status"].alias("status"),
+        t["result"].alias("result"),
+        t["userId"].alias("approver_user_id"),
+        t["userName"].alias("approver_user_name"),
+        t["deptId"].alias("approver_dept_id"),
+        t["deptName"].alias("approver_dept_name"),
+        t["startTime"].alias("start_time_text"),
+        t["endTime"].alias("end_time_text"),
+        parse_api_time(t["startTime"], zone).alias("start_time"),
+        parse_api_time(t["endTime"], zone).alias("end_time"),
+        t["remark"].alias("remark"),
+        J.to_text(F.element_at(raw, i + 1)).alias("raw_payload"),
     )
 
 
-def _form_value_struct(f: Column, i: Column) -> Column:
-    return F.struct(
-        i.alias("pos"),
-        J.text(f, "$.id").alias("id"),
-        J.text(f, "$.name").alias("name"),
-        J.text(f, "$.value").alias("value"),
-        J.text(f, "$.componentType").alias("componentType"),
-        J.text(f, "$.extValue").alias("extValue"),
-        J.to_text(f).alias("raw_payload"),
-    )
+def _form_value_struct(f: Column, raw: Column, i: Column) -> Column:
+    return F.struct(i.alias("pos"), *[f[n].alias(n) for n in FORM_VALUE_FIELDS],
+                    J.to_text(F.element_at(raw, i + 1)).alias("raw_payload"))
 
 
 def _too_long(row: Column | None, widths: dict[str, int], prefix: str = "") -> Column:
@@ -163,12 +204,17 @@ def normalize_documents(docs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         parse_api_time(finish_text, zone).alias("finish_time"),
         F.col("fetched_at").alias("last_event_time"),
         J.to_text(d).alias("raw_payload"),
-        F.coalesce(F.transform(J.elements(d, "$.tasks"),
-                               lambda t, i: _task_struct(t, i, request_instance, zone)),
-                   F.array()).alias("tasks"),
-        F.coalesce(F.transform(J.elements(d, "$.formComponentValues"), _form_value_struct),
-                   F.array()).alias("form_values"),
+        F.try_variant_get(d, "$.tasks", _TASK_TYPE).alias("_tasks"),
+        J.elements(d, "$.tasks").alias("_raw_tasks"),
+        F.try_variant_get(d, "$.formComponentValues", _FORM_TYPE).alias("_forms"),
+        J.elements(d, "$.formComponentValues").alias("_raw_forms"),
     )
+    flat = (flat.withColumn("tasks", F.coalesce(F.transform(
+                "_tasks", lambda t, i: _task_struct(t, F.col("_raw_tasks"), i, F.col("request_instance_id"), zone)),
+                F.array()))
+            .withColumn("form_values", F.coalesce(F.transform(
+                "_forms", lambda f, i: _form_value_struct(f, F.col("_raw_forms"), i)), F.array()))
+            .drop("_tasks", "_raw_tasks", "_forms", "_raw_forms"))
     task_too_long = F.exists(F.col("tasks"), lambda t: _too_long(t, {k: v for k, v in TASK_WIDTHS.items()
                                                                       if k != "process_instance_id"}))
     request_too_long = F.coalesce(F.length("request_instance_id") > TASK_WIDTHS["process_instance_id"],

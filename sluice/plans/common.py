@@ -36,8 +36,19 @@ def as_of_literal(as_of: str):
     return F.to_timestamp(F.lit(as_of))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all of them.
+
+    JSON work is CPU-bound per row, so a small file read as one or two splits
+    would leave most cores idle.  Large inputs already arrive in many splits
+    and pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parsed_details(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_detail_responses(landed(spark, folder, "detail_responses"))
+    return parse_detail_responses(spread(landed(spark, folder, "detail_responses")))
 
 
 def normalized_documents(spark: SparkSession, folder: str) -> DataFrame:
