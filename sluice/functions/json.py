@@ -17,6 +17,17 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row.
+
+    ``value`` is bound to a lambda variable (a one-element ``transform``), so
+    the optimizer cannot copy its expression into every use, not even when it
+    pushes a filter below the projection that computes it.  This keeps a JSON
+    document parsed once however many checks read it.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def at(v: Column, path: str) -> Column:
     """The VARIANT at ``path``; SQL NULL when the key is absent."""
     return F.try_variant_get(v, path, "variant")
@@ -68,33 +79,18 @@ def is_object(v: Column, path: str = "$") -> Column:
     return F.try_variant_get(v, path, "struct<>").isNotNull()
 
 
-def field_kinds(v: Column) -> Column:
-    """Kinds of an object's top-level fields as ``map<key, kind>`` from one schema pass.
+def top_kind(v: Column, path: str = "$") -> Column:
+    """Top-level JSON type at ``path``: NULL if absent, 'VOID' for JSON null,
+    'OBJECT', 'ARRAY', or a scalar name such as 'STRING', 'BIGINT' or 'DECIMAL(2,1)'."""
+    return F.substring_index(kind(v, path), "<", 1)
 
-    Kinds are those of :func:`kind` with nested types shortened to 'OBJECT' or
-    'ARRAY'; keys with unusual characters keep the backquotes Spark puts around
-    them.  NULL when the value is not an object.
-    """
-    s = F.schema_of_variant(v)
-    inner = F.when(s.startswith("OBJECT<"), F.substring(s, F.lit(8), F.length(s) - 8))
-    # Keys with unusual characters are never the known ones: blank them first
-    # so their text cannot be mistaken for structure.
-    inner = F.regexp_replace(inner, r"`(?:[^`]|``)*`", "_q_")
-    for _ in range(6):
-        inner = F.regexp_replace(inner, r"(OBJECT|ARRAY)<[^<>]*>", "$1")
-    inner = F.regexp_replace(inner, r"(^|, )_q_: [A-Z]+(\([0-9,]+\))?", "")
-    inner = F.regexp_replace(inner, r"^, ", "")
-    return F.when(inner == "", F.create_map().cast("map<string,string>")).otherwise(
-        F.str_to_map(inner, F.lit(", "), F.lit(": ")))
-
-
-def kind_in(kinds: Column, key: str, allowed: tuple[str, ...], optional: bool = True) -> Column:
-    """The field's kind is one of ``allowed`` (or, if ``optional``, the field is absent)."""
-    k = kinds[key]
-    ok = k.isin(*allowed)
-    if optional:
-        ok = k.isNull() | ok
-    return F.coalesce(ok, F.lit(False))
+
+def has_kind(v: Column, path: str, allowed: tuple[str, ...], optional: bool = True) -> Column:
+    """The value at ``path`` is of one of the ``allowed`` kinds; an absent value
+    passes only when ``optional``.  One small expression per checked path, so
+    predicates stay cheap even when the optimizer copies them into a pushed
+    filter."""
+    return F.coalesce(top_kind(v, path).isin(*allowed), F.lit(optional))
 
 
 def is_array(v: Column, path: str) -> Column:

@@ -35,6 +35,8 @@ TASK_WIDTHS = {
     "result": 32, "approver_user_id": 128, "approver_user_name": 256, "approver_dept_id": 128,
     "approver_dept_name": 256,
 }
+# Widths a task element's own fields must fit (its instance id is the request's).
+_TASK_TEXT_WIDTHS = {k: v for k, v in TASK_WIDTHS.items() if k != "process_instance_id"}
 FIELD_WIDTHS = {"corp_id": 64, "process_code": 128, "field_id": 128, "field_name": 256, "field_type": 64}
 
 
@@ -42,90 +44,59 @@ _STRINGY = ("STRING", "VOID")
 _NUMBERS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _array_valid(arr: Column, element_ok) -> Column:
-    """Absent arrays pass; present ones need every element to pass."""
-    return F.coalesce(F.forall(arr, element_ok), F.lit(True))
+def _optional_array(v: Column, path: str) -> Column:
+    """Absent, or an array (JSON null is not accepted)."""
+    return J.at(v, path).isNull() | J.elements(v, path).isNotNull()
 
 
-def _task_ok(kinds: Column) -> Column:
-    """One task element, given its field kinds."""
-    task_id = kinds["taskId"]
-    ok = kinds.isNotNull() & J.kind_in(kinds, "status", ("STRING",), optional=False)
-    ok = ok & (task_id.isNull() | task_id.isin(*_STRINGY, *_NUMBERS) | task_id.startswith("DECIMAL"))
+def _task_ok(t: Column) -> Column:
+    """One task element: an object with a string status and well-typed known fields."""
+    task_id = J.top_kind(t, "$.taskId")
+    ok = J.is_object(t) & J.has_kind(t, "$.status", ("STRING",), optional=False)
+    ok = ok & F.coalesce(task_id.isin(*_STRINGY, *_NUMBERS) | task_id.startswith("DECIMAL"), F.lit(True))
     for name in TASK_OPTIONAL_STRINGS:
-        ok = ok & J.kind_in(kinds, name, _STRINGY)
+        ok = ok & J.has_kind(t, f"$.{name}", _STRINGY)
     return ok
 
 
-def _form_value_ok(kinds: Column) -> Column:
-    ok = kinds.isNotNull()
+def _form_value_ok(f: Column) -> Column:
+    ok = J.is_object(f)
     for name in FORM_VALUE_FIELDS:
-        ok = ok & J.kind_in(kinds, name, _STRINGY)
+        ok = ok & J.has_kind(f, f"$.{name}", _STRINGY)
     return ok
 
 
-def _with_kinds(docs: DataFrame) -> DataFrame:
-    """Describe the document, its originator and every task and form value once."""
-    d = F.col("doc")
-    return docs.select(
-        "*",
-        J.field_kinds(d).alias("_kinds"),
-        J.field_kinds(J.at(d, "$.originator")).alias("_originator_kinds"),
-        F.transform(J.elements(d, "$.tasks"), J.field_kinds).alias("_task_kinds"),
-        F.transform(J.elements(d, "$.formComponentValues"), J.field_kinds).alias("_form_kinds"))
-
-
-def _kinds_valid() -> Column:
-    kinds, originator = F.col("_kinds"), F.col("_originator_kinds")
-    ok = J.kind_in(kinds, "status", ("STRING",), optional=False)
-    for name in DOC_OPTIONAL_STRINGS:
-        ok = ok & J.kind_in(kinds, name, _STRINGY)
-    for name in DOC_OPTIONAL_ARRAYS:
-        ok = ok & J.kind_in(kinds, name, ("ARRAY",))
-    originator_ok = originator.isNotNull()
-    for name in ORIGINATOR_FIELDS:
-        originator_ok = originator_ok & J.kind_in(originator, name, _STRINGY)
-    ok = ok & (kinds["originator"].isNull() | ((kinds["originator"] == "OBJECT") & originator_ok))
-    ok = ok & _array_valid(F.col("_task_kinds"), _task_ok)
-    ok = ok & _array_valid(F.col("_form_kinds"), _form_value_ok)
-    return F.coalesce(ok, F.lit(False))
-
-
 def document_valid(d: Column) -> Column:
     """True when a ``result`` object matches the document schema (unknown keys allowed).
 
-    For whole tables use :func:`validate_details`, which describes each object
-    once instead of once per checked field.
+    Every check reads one path of the VARIANT, so the predicate is a flat
+    conjunction of small expressions that code generation handles well.
     """
-    kinds = J.field_kinds(d)
-    ok = J.kind_in(kinds, "status", ("STRING",), optional=False)
+    ok = J.has_kind(d, "$.status", ("STRING",), optional=False)
     for name in DOC_OPTIONAL_STRINGS:
-        ok = ok & J.kind_in(kinds, name, _STRINGY)
+        ok = ok & J.has_kind(d, f"$.{name}", _STRINGY)
     for name in DOC_OPTIONAL_ARRAYS:
-        ok = ok & J.kind_in(kinds, name, ("ARRAY",))
-    originator = J.field_kinds(J.at(d, "$.originator"))
-    originator_ok = originator.isNotNull()
+        ok = ok & _optional_array(d, f"$.{name}")
+    originator_ok = J.is_object(d, "$.originator")
     for name in ORIGINATOR_FIELDS:
-        originator_ok = originator_ok & J.kind_in(originator, name, _STRINGY)
-    ok = ok & (kinds["originator"].isNull() | ((kinds["originator"] == "OBJECT") & originator_ok))
-    ok = ok & _array_valid(F.transform(J.elements(d, "$.tasks"), J.field_kinds), _task_ok)
-    ok = ok & _array_valid(F.transform(J.elements(d, "$.formComponentValues"), J.field_kinds), _form_value_ok)
+        originator_ok = originator_ok & J.has_kind(d, f"$.originator.{name}", _STRINGY)
+    ok = ok & (J.at(d, "$.originator").isNull() | originator_ok)
+    ok = ok & F.coalesce(F.forall(J.elements(d, "$.tasks"), _task_ok), F.lit(True))
+    ok = ok & F.coalesce(F.forall(J.elements(d, "$.formComponentValues"), _form_value_ok), F.lit(True))
     return F.coalesce(ok, F.lit(False))
 
 
 def validate_details(parsed: DataFrame) -> DataFrame:
     """Rows whose fetch is 'ok', with ``reject_reason`` NULL or 'invalid_schema'.
 
-    Every object is described once with ``schema_of_variant`` and field kinds
-    are read from that description instead of probing every path.
+    ``parsed`` is the output of ``parse_detail_responses``, which already
+    carries the verdict computed with :func:`document_valid`.
     """
-    described = _with_kinds(parsed.filter(F.col("fetch_status") == "ok"))
-    return (described.withColumn("reject_reason", F.when(~_kinds_valid(), F.lit("invalid_schema")))
-            .drop("_kinds", "_originator_kinds", "_task_kinds", "_form_kinds"))
+    return parsed.filter(F.col("fetch_status") == "ok")
 
 
 def valid_documents(parsed: DataFrame) -> DataFrame:
-    return validate_details(parsed).filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    return parsed.filter(F.col("usable")).drop("reject_reason")
 
 
 def _first_non_empty(*cols: Column) -> Column:
@@ -175,21 +146,11 @@ def _too_long(row: Column | None, widths: dict[str, int], prefix: str = "") -> C
     return out
 
 
-def normalize_documents(docs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Flatten valid documents: one row per document with instance columns,
-    ``tasks`` and ``form_values`` arrays, and the width verdicts.
-
-    Expects columns seq, corp_id, fetched_at, process_instance_id and
-    process_code (the request keys) and ``doc``.
-    """
-    d = F.col("doc")
-    request_instance = F.col("process_instance_id")
-    create_text, finish_text = J.text(d, "$.createTime"), J.text(d, "$.finishTime")
-    flat = docs.select(
-        "seq", "corp_id", "fetched_at",
-        request_instance.alias("request_instance_id"),
+def _extract(d: Column, request_instance: Column, request_code: Column) -> Column:
+    """Every value the flattening reads from the document, looked up once."""
+    return F.struct(
         _first_non_empty(J.text(d, "$.processInstanceId"), request_instance, F.lit("")).alias("process_instance_id"),
-        _first_non_empty(J.text(d, "$.processCode"), F.col("process_code"), F.lit("")).alias("process_code"),
+        _first_non_empty(J.text(d, "$.processCode"), request_code, F.lit("")).alias("process_code"),
         J.text(d, "$.title").alias("title"),
         J.text(d, "$.status").alias("status"),
         J.text(d, "$.result").alias("result"),
@@ -198,29 +159,64 @@ def normalize_documents(docs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         F.coalesce(J.text(d, "$.originator.deptId"), J.text(d, "$.originatorDeptId")).alias("originator_dept_id"),
         J.text(d, "$.originator.deptName").alias("originator_dept_name"),
         J.text(d, "$.originatorId").alias("originator_id"),
-        create_text.alias("create_time_text"),
-        finish_text.alias("finish_time_text"),
-        parse_api_time(create_text, zone).alias("create_time"),
-        parse_api_time(finish_text, zone).alias("finish_time"),
-        F.col("fetched_at").alias("last_event_time"),
+        J.text(d, "$.createTime").alias("create_time_text"),
+        J.text(d, "$.finishTime").alias("finish_time_text"),
         J.to_text(d).alias("raw_payload"),
-        F.try_variant_get(d, "$.tasks", _TASK_TYPE).alias("_tasks"),
-        J.elements(d, "$.tasks").alias("_raw_tasks"),
-        F.try_variant_get(d, "$.formComponentValues", _FORM_TYPE).alias("_forms"),
-        J.elements(d, "$.formComponentValues").alias("_raw_forms"),
-    )
-    flat = (flat.withColumn("tasks", F.coalesce(F.transform(
-                "_tasks", lambda t, i: _task_struct(t, F.col("_raw_tasks"), i, F.col("request_instance_id"), zone)),
-                F.array()))
-            .withColumn("form_values", F.coalesce(F.transform(
-                "_forms", lambda f, i: _form_value_struct(f, F.col("_raw_forms"), i)), F.array()))
-            .drop("_tasks", "_raw_tasks", "_forms", "_raw_forms"))
-    task_too_long = F.exists(F.col("tasks"), lambda t: _too_long(t, {k: v for k, v in TASK_WIDTHS.items()
-                                                                      if k != "process_instance_id"}))
-    request_too_long = F.coalesce(F.length("request_instance_id") > TASK_WIDTHS["process_instance_id"],
-                                  F.lit(False)) & (F.size("tasks") > 0)
-    return flat.withColumn("document_rejected",
-                           _too_long(None, INSTANCE_WIDTHS) | task_too_long | request_too_long)
+        F.try_variant_get(d, "$.tasks", _TASK_TYPE).alias("tasks"),
+        J.elements(d, "$.tasks").alias("raw_tasks"),
+        F.try_variant_get(d, "$.formComponentValues", _FORM_TYPE).alias("forms"),
+        J.elements(d, "$.formComponentValues").alias("raw_forms"))
+
+
+_INSTANCE_TEXT = ("process_instance_id", "process_code", "title", "status", "result", "originator_user_id",
+                  "originator_user_name", "originator_dept_id", "originator_dept_name", "originator_id",
+                  "create_time_text", "finish_time_text", "raw_payload")
+
+
+def _flatten(x: Column, corp_id: Column, request_instance: Column, zone: str) -> Column:
+    """The flattened document with its width verdict, from the extracted values ``x``."""
+    arrays = F.struct(
+        F.coalesce(F.transform(x["tasks"], lambda t, i: _task_struct(t, x["raw_tasks"], i, request_instance, zone)),
+                   F.array()).alias("tasks"),
+        F.coalesce(F.transform(x["forms"], lambda f, i: _form_value_struct(f, x["raw_forms"], i)),
+                   F.array()).alias("form_values"))
+    instance_widths = {k: v for k, v in INSTANCE_WIDTHS.items() if k != "corp_id"}
+    instance_too_long = (_too_long(x, instance_widths)
+                         | F.coalesce(F.length(corp_id) > INSTANCE_WIDTHS["corp_id"], F.lit(False)))
+
+    def finish(a: Column) -> Column:
+        task_too_long = F.exists(a["tasks"], lambda t: _too_long(t, _TASK_TEXT_WIDTHS))
+        request_too_long = (F.coalesce(F.length(request_instance) > TASK_WIDTHS["process_instance_id"],
+                                       F.lit(False)) & (F.size(a["tasks"]) > 0))
+        return F.struct(
+            *[x[n].alias(n) for n in _INSTANCE_TEXT],
+            J.bind(x["create_time_text"], lambda t: parse_api_time(t, zone)).alias("create_time"),
+            J.bind(x["finish_time_text"], lambda t: parse_api_time(t, zone)).alias("finish_time"),
+            a["tasks"].alias("tasks"),
+            a["form_values"].alias("form_values"),
+            (instance_too_long | task_too_long | request_too_long).alias("document_rejected"))
+
+    return J.bind(arrays, finish)
+
+
+def normalize_documents(docs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Flatten valid documents: one row per document with instance columns,
+    ``tasks`` and ``form_values`` arrays, and the width verdict
+    ``document_rejected``.
+
+    Expects columns seq, corp_id, fetched_at, process_instance_id and
+    process_code (the request keys) and ``doc``.  The whole flattening is one
+    expression over the document bound once, so a later filter on the verdict
+    does not repeat the document's lookups for every column it reads.
+    """
+    request_instance, request_code = F.col("process_instance_id"), F.col("process_code")
+    flat = J.bind(F.col("doc"), lambda d: J.bind(_extract(d, request_instance, request_code),
+                                                  lambda x: _flatten(x, F.col("corp_id"), request_instance, zone)))
+    return docs.select("seq", "corp_id", "fetched_at", request_instance.alias("request_instance_id"),
+                       F.col("fetched_at").alias("last_event_time"), flat.alias("_doc")).select(
+        "seq", "corp_id", "fetched_at", "request_instance_id", *[f"_doc.{n}" for n in _INSTANCE_TEXT],
+        "_doc.create_time", "_doc.finish_time", "last_event_time", "_doc.tasks", "_doc.form_values",
+        "_doc.document_rejected")
 
 
 def instance_changes(normalized: DataFrame) -> DataFrame:

@@ -6,28 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import json as J
+from sluice.operators.documents import document_valid
 from sluice.sources.responses import body_variant, errcode_failed
 
 
 def parse_detail_responses(responses: DataFrame) -> DataFrame:
-    """Add ``doc`` (the ``result`` object as a VARIANT), ``fetch_status`` and ``error_text``.
+    """Add ``doc`` (the ``result`` object as a VARIANT), ``fetch_status``,
+    ``error_text``, the schema verdict ``reject_reason`` and ``usable``.
 
     fetch_status is 'transport_error' when the request itself failed,
     'malformed' when the body is not a JSON object, 'api_error' for a non-zero
-    ``errcode`` or a missing ``result`` object, else 'ok'.
+    ``errcode`` or a missing ``result`` object, else 'ok'.  reject_reason is
+    'invalid_schema' for an 'ok' fetch whose document breaks the document
+    schema.  usable is true for 'ok' fetches with a valid document.
+
+    The body is parsed once and every verdict is derived from that one value
+    inside a single struct, so filters on ``usable`` stay cheap.
     """
-    v = F.col("_body")
-    status = (F.when(F.col("error").isNotNull(), F.lit("transport_error"))
-              .when(~J.is_object(v), F.lit("malformed"))
-              .when(errcode_failed(v) | ~J.is_object(v, "$.result"), F.lit("api_error"))
-              .otherwise(F.lit("ok")))
-    error_text = (F.when(F.col("error").isNotNull(), F.col("error"))
-                  .when(status == "api_error", J.text(v, "$.errmsg")))
-    return (responses.withColumn("_body", body_variant())
-            .withColumn("fetch_status", status)
-            .withColumn("error_text", error_text)
-            .withColumn("doc", F.when(F.col("fetch_status") == "ok", J.at(v, "$.result")))
-            .drop("_body"))
+    def classify(v: Column) -> Column:
+        status = (F.when(F.col("error").isNotNull(), F.lit("transport_error"))
+                  .when(~J.is_object(v), F.lit("malformed"))
+                  .when(errcode_failed(v) | ~J.is_object(v, "$.result"), F.lit("api_error"))
+                  .otherwise(F.lit("ok")))
+        error_text = (F.when(F.col("error").isNotNull(), F.col("error"))
+                      .when(status == "api_error", J.text(v, "$.errmsg")))
+        result = J.at(v, "$.result")
+        valid = (status == "ok") & J.bind(result, document_valid)
+        return F.struct(status.alias("fetch_status"), error_text.alias("error_text"),
+                        F.when(status == "ok", result).alias("doc"),
+                        F.when((status == "ok") & ~valid, F.lit("invalid_schema")).alias("reject_reason"),
+                        valid.alias("usable"))
+
+    return (responses.withColumn("_parsed", J.bind(J.parse(F.col("body")), classify))
+            .select(*responses.columns, "_parsed.*"))
 
 
 def read_instance_details(responses: DataFrame) -> DataFrame:
