@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results: instants are rendered in UTC,
 # and JSON objects with a repeated key keep the last occurrence (as
@@ -41,14 +42,24 @@ def build_session(master: str = "local[*]", app_name: str = "sluice", shuffle_pa
     return configure(spark)
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def shared_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder, or None when the session names none."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
-    Jobs cut long lineages by writing there, so the folder must be on storage
-    every executor can reach.  It is never invented here: a cluster names it,
-    and tests set it to a scratch folder of their own.
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a job that reads it several times.
+
+    With a shared checkpoint folder the rows are written there and read back,
+    which cuts the lineage: later stages neither repeat the work nor carry its
+    plan, and a lost executor does not force a recompute.  Without one the
+    rows are persisted on the executors (memory, spilling to disk) and a lost
+    block is recomputed from the lineage.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return folder
+    spark = df.sparkSession
+    folder = shared_checkpoint_dir(spark)
+    if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
