@@ -5,6 +5,11 @@ schema, then flattened in one narrow pass into an instance change, an array of
 task changes and an array of form-field changes.  Width checks run on those
 arrays before anything is exploded, so rejecting a whole document for one bad
 task needs no join or shuffle.
+
+Arrays are exploded with the ``_outer`` generators and empty results dropped
+afterwards: a plain ``explode`` makes the optimizer add a non-empty-array
+filter, and pushing that filter to the scan would repeat the whole document
+flattening there.
 """
 
 from __future__ import annotations
@@ -212,8 +217,11 @@ def normalize_documents(docs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     request_instance, request_code = F.col("process_instance_id"), F.col("process_code")
     flat = J.bind(F.col("doc"), lambda d: J.bind(_extract(d, request_instance, request_code),
                                                   lambda x: _flatten(x, F.col("corp_id"), request_instance, zone)))
+    # As in parse_detail_responses, the struct is unpacked by a generator so
+    # that filters on the verdict stay where the flattening runs.
     return docs.select("seq", "corp_id", "fetched_at", request_instance.alias("request_instance_id"),
-                       F.col("fetched_at").alias("last_event_time"), flat.alias("_doc")).select(
+                       F.col("fetched_at").alias("last_event_time"),
+                       F.inline_outer(F.array(F.struct(flat.alias("_doc"))))).select(
         "seq", "corp_id", "fetched_at", "request_instance_id", *[f"_doc.{n}" for n in _INSTANCE_TEXT],
         "_doc.create_time", "_doc.finish_time", "last_event_time", "_doc.tasks", "_doc.form_values",
         "_doc.document_rejected")
@@ -227,18 +235,23 @@ def instance_changes(normalized: DataFrame) -> DataFrame:
             .drop("tasks", "form_values", "document_rejected"))
 
 
+def _accepted(array: str, accepted_only: bool):
+    """The array to explode: rejected documents give none when ``accepted_only``."""
+    return F.when(~F.col("document_rejected"), F.col(array)) if accepted_only else F.col(array)
+
+
 def task_changes(normalized: DataFrame, accepted_only: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Task changes, one per task element, in array position ``pos``; ``carry`` columns pass through."""
-    src = normalized.filter(~F.col("document_rejected")) if accepted_only else normalized
-    return (src.select("seq", "corp_id", "fetched_at", F.col("request_instance_id").alias("process_instance_id"),
-                       *carry, F.explode("tasks").alias("t"))
+    return (normalized.select("seq", "corp_id", "fetched_at", F.col("request_instance_id").alias("process_instance_id"),
+                              *carry, F.explode_outer(_accepted("tasks", accepted_only)).alias("t"))
+            .filter(F.col("t").isNotNull())
             .select("seq", "corp_id", "process_instance_id", "fetched_at", *carry, "t.*")
             .drop("start_time_text", "end_time_text"))
 
 
-def _field_rows(normalized: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def _field_rows(normalized: DataFrame, carry: tuple[str, ...] = (), accepted_only: bool = False) -> DataFrame:
     return (normalized.select("seq", "corp_id", "process_code", "fetched_at", "document_rejected", *carry,
-                              F.explode("form_values").alias("f"))
+                              F.explode_outer(_accepted("form_values", accepted_only)).alias("f"))
             .filter(F.col("f.id").isNotNull() & (F.col("f.id") != ""))
             .select("seq", F.col("f.pos").alias("pos"), "corp_id", "process_code", "fetched_at",
                     F.col("f.id").alias("field_id"),
@@ -251,9 +264,9 @@ def _field_rows(normalized: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
 
 def field_changes(normalized: DataFrame, accepted_only: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Form-field definitions keyed by template, one per component with a non-empty id."""
-    rows = _field_rows(normalized, carry)
+    rows = _field_rows(normalized, carry, accepted_only)
     if accepted_only:
-        rows = rows.filter(~F.col("document_rejected") & ~F.col("field_too_long"))
+        rows = rows.filter(~F.col("field_too_long"))
     return rows.drop("document_rejected", "field_too_long")
 
 
@@ -273,7 +286,8 @@ def retain_payloads(docs: DataFrame) -> DataFrame:
                            J.to_text(d).alias("raw_payload"), J.key_count(d).alias("key_count"))
 
     def elements(path: str, entity: str) -> DataFrame:
-        return (docs.select("seq", F.posexplode(J.elements(d, path)).alias("pos", "e"))
+        return (docs.select("seq", F.posexplode_outer(J.elements(d, path)).alias("pos", "e"))
+                .filter(F.col("pos").isNotNull())
                 .select("seq", F.lit(entity).alias("entity"), F.col("pos").cast("int"),
                         J.to_text(F.col("e")).alias("raw_payload"), J.key_count(F.col("e")).alias("key_count")))
 

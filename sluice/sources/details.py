@@ -21,7 +21,7 @@ def parse_detail_responses(responses: DataFrame) -> DataFrame:
     schema.  usable is true for 'ok' fetches with a valid document.
 
     The body is parsed once and every verdict is derived from that one value
-    inside a single struct, so filters on ``usable`` stay cheap.
+    inside a single struct.
     """
     def classify(v: Column) -> Column:
         status = (F.when(F.col("error").isNotNull(), F.lit("transport_error"))
@@ -37,8 +37,10 @@ def parse_detail_responses(responses: DataFrame) -> DataFrame:
                         F.when((status == "ok") & ~valid, F.lit("invalid_schema")).alias("reject_reason"),
                         valid.alias("usable"))
 
-    return (responses.withColumn("_parsed", J.bind(J.parse(F.col("body")), classify))
-            .select(*responses.columns, "_parsed.*"))
+    # The verdicts leave as the output of a generator, which the optimizer
+    # does not look through: filters on them run after the rows are spread
+    # over the cluster instead of repeating the parse inside the scan.
+    return responses.select(*responses.columns, F.inline_outer(F.array(J.bind(J.parse(F.col("body")), classify))))
 
 
 def read_instance_details(responses: DataFrame) -> DataFrame:
