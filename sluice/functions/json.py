@@ -23,7 +23,8 @@ def bind(value: Column, body) -> Column:
     ``value`` is bound to a lambda variable (a one-element ``transform``), so
     the optimizer cannot copy its expression into every use, not even when it
     pushes a filter below the projection that computes it.  This keeps a JSON
-    document parsed once however many checks read it.
+    document parsed once however many checks read it.  ``body`` must take
+    exactly one argument (a second one would receive the array index).
     """
     return F.transform(F.array(value), body)[0]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,16 +52,18 @@ def shared_checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for a job that reads it several times.
 
-    With a shared checkpoint folder the rows are written there and read back,
-    which cuts the lineage: later stages neither repeat the work nor carry its
-    plan, and a lost executor does not force a recompute.  Without one the
-    rows are persisted on the executors (memory, spilling to disk) and a lost
-    block is recomputed from the lineage.
+    With a shared checkpoint folder the rows are written there as Parquet and
+    read back, which cuts the lineage: later stages neither repeat the work
+    nor carry its plan, and a lost executor does not force a recompute.
+    Writing Parquet computes the rows once, where an RDD checkpoint computes
+    them for the job and again for the checkpoint file.  Without a shared
+    folder the rows are persisted on the executors (memory, spilling to disk)
+    and a lost block is recomputed from the lineage.
     """
     spark = df.sparkSession
     folder = shared_checkpoint_dir(spark)
     if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        path = f"{folder.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
