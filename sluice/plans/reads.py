@@ -197,3 +197,27 @@ PURGE_EVENT_LOG_SQL = """
 SELECT seq, corp_id, status, received_at FROM event_log
 WHERE NOT (status = 'success' AND received_at < TIMESTAMPTZ '2026-05-01 00:00:00+00' - INTERVAL '2160 hours')
 """
+
+
+def weekly_activity(instances: DataFrame) -> DataFrame:
+    """Approvals started and finished per tenant, template and week (weeks start on Monday, UTC).
+
+    Each live instance contributes a start in its creation week and, once
+    finished, a finish in its finishing week; both are summed in one
+    aggregation, partial before the shuffle, so a busy template costs one
+    partial row per task.
+    """
+    live = instances.filter(F.col("deleted_at").isNull())
+    events = live.select("corp_id", "process_code", F.explode(F.array(
+        F.struct(F.date_trunc("week", "create_time").alias("week_start"), F.lit(1).alias("started"),
+                 F.lit(0).alias("finished")),
+        F.struct(F.date_trunc("week", "finish_time").alias("week_start"), F.lit(0).alias("started"),
+                 F.lit(1).alias("finished")))).alias("e"))
+    return (events.filter(F.col("e.week_start").isNotNull())
+            .groupBy("corp_id", "process_code", F.col("e.week_start").alias("week_start"))
+            .agg(F.sum("e.started").cast("long").alias("started"), F.sum("e.finished").cast("long").alias("finished")))
+
+
+def template_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly approvals started and finished per tenant and template in the archive."""
+    return weekly_activity(archived_instances(spark, folder))
