@@ -26,6 +26,7 @@ def _brute_paths(edges):
 
 
 def test_paths_match_a_walk_from_the_root(spark):
+    # A made-up department tree.
     edges = [("1", "2", "销售"), ("1", "3", "研发"), ("2", "4", "华东"), ("4", "5", "上海"),
              ("3", "6", "研发"),                       # names repeat across departments
              ("8", "9", "孤儿"),                       # parent never listed
@@ -46,6 +47,7 @@ def _observations(spark, rows):
 
 
 def test_history_opens_versions_on_hash_change(spark):
+    # Made-up profiles of an invented user.
     a = (True, "李四", "工程师", None, ["2", "3"], None)
     b = (True, "李四", "经理", None, ["2", "3"], None)
     fail = (False, None, None, None, None, "user not found")

@@ -17,6 +17,7 @@ ABSENT = object()
 
 
 def _doc(**result):
+    # A made-up approval document; names, ids and amounts are invented for the test.
     base = {"status": "RUNNING", "title": "报销", "processInstanceId": "pi-1", "processCode": "PROC-A",
             "originator": {"userId": "u1", "name": "张三", "deptId": "10", "deptName": "财务"},
             "createTime": "2026-03-01 18:00:00",
