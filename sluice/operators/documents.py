@@ -195,8 +195,8 @@ def _flatten(x: Column, corp_id: Column, request_instance: Column, zone: str) ->
                                        F.lit(False)) & (F.size(a["tasks"]) > 0))
         return F.struct(
             *[x[n].alias(n) for n in _INSTANCE_TEXT],
-            J.bind(x["create_time_text"], lambda t: parse_api_time(t, zone)).alias("create_time"),
-            J.bind(x["finish_time_text"], lambda t: parse_api_time(t, zone)).alias("finish_time"),
+            parse_api_time(x["create_time_text"], zone).alias("create_time"),
+            parse_api_time(x["finish_time_text"], zone).alias("finish_time"),
             a["tasks"].alias("tasks"),
             a["form_values"].alias("form_values"),
             (instance_too_long | task_too_long | request_too_long).alias("document_rejected"))
@@ -210,18 +210,18 @@ def normalize_documents(docs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     ``document_rejected``.
 
     Expects columns seq, corp_id, fetched_at, process_instance_id and
-    process_code (the request keys) and ``doc``.  The whole flattening is one
-    expression over the document bound once, so a later filter on the verdict
-    does not repeat the document's lookups for every column it reads.
+    process_code (the request keys) and ``doc``.  Every value is looked up in
+    the document once, in a projection, and the flattening reads those values.
     """
     request_instance, request_code = F.col("process_instance_id"), F.col("process_code")
-    flat = J.bind(F.col("doc"), lambda d: J.bind(_extract(d, request_instance, request_code),
-                                                  lambda x: _flatten(x, F.col("corp_id"), request_instance, zone)))
-    # As in parse_detail_responses, the struct is unpacked by a generator so
-    # that filters on the verdict stay where the flattening runs.
-    return docs.select("seq", "corp_id", "fetched_at", request_instance.alias("request_instance_id"),
-                       F.col("fetched_at").alias("last_event_time"),
-                       F.inline_outer(F.array(F.struct(flat.alias("_doc"))))).select(
+    extracted = docs.select("seq", "corp_id", "fetched_at", request_instance.alias("request_instance_id"),
+                            F.col("fetched_at").alias("last_event_time"),
+                            _extract(F.col("doc"), request_instance, request_code).alias("_x"))
+    # As in parse_detail_responses, the flattened struct is unpacked by a
+    # generator so that filters on the verdict stay where the flattening runs.
+    flat = _flatten(F.col("_x"), F.col("corp_id"), F.col("request_instance_id"), zone)
+    return extracted.select("seq", "corp_id", "fetched_at", "request_instance_id", "last_event_time",
+                            F.inline_outer(F.array(F.struct(flat.alias("_doc"))))).select(
         "seq", "corp_id", "fetched_at", "request_instance_id", *[f"_doc.{n}" for n in _INSTANCE_TEXT],
         "_doc.create_time", "_doc.finish_time", "last_event_time", "_doc.tasks", "_doc.form_values",
         "_doc.document_rejected")

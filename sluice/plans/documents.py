@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from sluice.operators import documents as D
 from sluice.plans.common import (archived_fields, archived_instances, archived_tasks, landed,
-                                 normalized_documents, parsed_details)
+                                 normalized_documents, parsed_details, spread)
 from sluice.sources.details import read_instance_details as _read_instance_details
 
 
 def read_instance_details(spark: SparkSession, folder: str) -> DataFrame:
     """Classify each landed fetch as a document, API error, transport error or unreadable."""
-    return _read_instance_details(landed(spark, folder, "detail_responses"))
+    return _read_instance_details(spread(landed(spark, folder, "detail_responses")))
 
 
 def validate_details(spark: SparkSession, folder: str) -> DataFrame:

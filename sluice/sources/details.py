@@ -23,24 +23,26 @@ def parse_detail_responses(responses: DataFrame) -> DataFrame:
     The body is parsed once and every verdict is derived from that one value
     inside a single struct.
     """
-    def classify(v: Column) -> Column:
+    def classify(v: Column, result: Column) -> Column:
         status = (F.when(F.col("error").isNotNull(), F.lit("transport_error"))
                   .when(~J.is_object(v), F.lit("malformed"))
-                  .when(errcode_failed(v) | ~J.is_object(v, "$.result"), F.lit("api_error"))
+                  .when(errcode_failed(v) | ~J.is_object(result), F.lit("api_error"))
                   .otherwise(F.lit("ok")))
         error_text = (F.when(F.col("error").isNotNull(), F.col("error"))
                       .when(status == "api_error", J.text(v, "$.errmsg")))
-        result = J.at(v, "$.result")
-        valid = (status == "ok") & J.bind(result, document_valid)
+        valid = (status == "ok") & document_valid(result)
         return F.struct(status.alias("fetch_status"), error_text.alias("error_text"),
                         F.when(status == "ok", result).alias("doc"),
                         F.when((status == "ok") & ~valid, F.lit("invalid_schema")).alias("reject_reason"),
                         valid.alias("usable"))
 
-    # The verdicts leave as the output of a generator, which the optimizer
-    # does not look through: filters on them run after the rows are spread
-    # over the cluster instead of repeating the parse inside the scan.
-    return responses.select(*responses.columns, F.inline_outer(F.array(J.bind(J.parse(F.col("body")), classify))))
+    # The body is parsed in a projection and the verdicts leave as the output
+    # of a generator, which the optimizer does not look through: filters on
+    # them run after the rows are spread over the cluster instead of repeating
+    # the parse inside the scan, and every check reads the one parsed value.
+    parsed = responses.select(*responses.columns, J.parse(F.col("body")).alias("_body"))
+    parsed = parsed.select(*responses.columns, "_body", J.at(F.col("_body"), "$.result").alias("_result"))
+    return parsed.select(*responses.columns, F.inline_outer(F.array(classify(F.col("_body"), F.col("_result")))))
 
 
 def read_instance_details(responses: DataFrame) -> DataFrame:
