@@ -149,3 +149,16 @@ SELECT corp_id, process_code, window_start, window_end,
        CASE WHEN expired THEN 'failed' ELSE status END AS status, expired
 FROM marked
 """
+
+# The default backfill's units: active tenants' enabled, undeleted templates
+# times seven-day windows from 2026-01-01 to 2026-07-01, the last one clipped.
+BACKFILL_SCOPE_SQL = """
+SELECT DISTINCT t.corp_id, t.process_code, w.window_start,
+       least(w.window_start + INTERVAL 7 DAY, TIMESTAMPTZ '2026-07-01 00:00:00+00') AS window_end
+FROM process_template t
+JOIN corp_config c ON c.corp_id = t.corp_id AND c.is_active
+CROSS JOIN (SELECT unnest(generate_series(TIMESTAMPTZ '2026-01-01 00:00:00+00',
+                                          TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 1 MICROSECOND,
+                                          INTERVAL 7 DAY)) AS window_start) w
+WHERE t.enabled AND NOT t.is_deleted
+"""

@@ -23,6 +23,7 @@ CASES = [
     (backfill.cursor_history, backfill.CURSOR_HISTORY_SQL),
     (backfill.running_cursors, backfill.RUNNING_CURSORS_SQL),
     (backfill.expire_stale_cursors, backfill.EXPIRE_STALE_CURSORS_SQL),
+    (backfill.backfill_scope, backfill.BACKFILL_SCOPE_SQL),
 ]
 
 
