@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import materialize
+
 ROOT_ID = "1"
 ROOT_NAME = "ROOT"
 
@@ -25,15 +26,16 @@ def conflicting_trees(edges: DataFrame, tree_key: Sequence[str]) -> DataFrame:
     return twice.unionByName(into_root).distinct()
 
 
-def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int = 64,
-                checkpoint_every: int = 8) -> DataFrame:
+def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int = 64) -> DataFrame:
     """Root-to-node id and name paths for every department reachable from the root.
 
     One join per level: the frontier (the last level's rows) joins the edges on
     (tree, parent).  Trees with conflicting edges give no rows.  Each edge is
     used once, so a detached cycle is never reached and the walk ends after
-    the deepest level.  Every ``checkpoint_every`` levels the frontier is
-    checkpointed to the session's shared checkpoint folder to cut lineage.
+    the deepest level.  Each level is materialized (written to the shared
+    checkpoint folder when there is one), so a level's plan is a scan of the
+    previous level rather than the whole walk so far, and a lost executor
+    costs one level, not the walk.
     """
     k = list(tree_key)
     clean = (edges.select(*k, "parent_dept_id", "dept_id", "name").distinct()
@@ -51,10 +53,7 @@ def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int = 64,
                .select(*k, F.col("_child").alias("dept_id"), "parent_dept_id", F.col("_name").alias("name"),
                        F.concat("path_ids", F.array("_child")).alias("path_ids"),
                        F.concat("path_names", F.array("_name")).alias("path_names")))
-        if depth % checkpoint_every == 0 and nxt.sparkSession.sparkContext.getCheckpointDir():
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        nxt = materialize(nxt)
         if nxt.isEmpty():
             break
         levels.append(nxt)
