@@ -26,16 +26,24 @@ def conflicting_trees(edges: DataFrame, tree_key: Sequence[str]) -> DataFrame:
     return twice.unionByName(into_root).distinct()
 
 
-def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int = 64) -> DataFrame:
+class TreeTooDeepError(ValueError):
+    """Raised when a walk with a depth limit still has departments to reach."""
+
+
+def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int | None = None) -> DataFrame:
     """Root-to-node id and name paths for every department reachable from the root.
 
     One join per level: the frontier (the last level's rows) joins the edges on
     (tree, parent).  Trees with conflicting edges give no rows.  Each edge is
     used once, so a detached cycle is never reached and the walk ends after
-    the deepest level.  Each level is materialized (written to the shared
-    checkpoint folder when there is one), so a level's plan is a scan of the
-    previous level rather than the whole walk so far, and a lost executor
-    costs one level, not the walk.
+    the deepest level: every department has one parent edge, so it sits on
+    exactly one level, and the walk takes at most one join per department
+    depth.  There is no default depth limit, so no deep department is ever
+    dropped; with ``max_depth`` set, a tree deeper than it raises
+    ``TreeTooDeepError`` instead of returning a truncated walk.  Each level is
+    materialized (written to the shared checkpoint folder when there is one),
+    so a level's plan is a scan of the previous level rather than the whole
+    walk so far, and a lost executor costs one level, not the walk.
     """
     k = list(tree_key)
     clean = (edges.select(*k, "parent_dept_id", "dept_id", "name").distinct()
@@ -47,7 +55,9 @@ def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int = 64)
     levels = [root]
     frontier = root
     child = clean.select(*k, "parent_dept_id", F.col("dept_id").alias("_child"), F.col("name").alias("_name"))
-    for depth in range(1, max_depth + 1):
+    depth = 0
+    while True:
+        depth += 1
         nxt = (frontier.select(*k, F.col("dept_id").alias("parent_dept_id"), "path_ids", "path_names")
                .join(child, k + ["parent_dept_id"])
                .select(*k, F.col("_child").alias("dept_id"), "parent_dept_id", F.col("_name").alias("name"),
@@ -56,6 +66,8 @@ def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int = 64)
         nxt = materialize(nxt)
         if nxt.isEmpty():
             break
+        if max_depth is not None and depth > max_depth:
+            raise TreeTooDeepError(f"departments remain below depth {max_depth}")
         levels.append(nxt)
         frontier = nxt
     out = levels[0]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from sluice.operators.departments import build_paths, orphan_edges
+import pytest
+
+from sluice.operators.departments import TreeTooDeepError, build_paths, orphan_edges
 from sluice.operators.users import user_history
 
 T0 = datetime(2026, 4, 1)
@@ -40,6 +42,18 @@ def test_paths_match_a_walk_from_the_root(spark):
     assert orphans == {"9", "10", "11"}
 
 
+def test_deep_chain_is_walked_whole_and_a_depth_limit_raises(spark):
+    # A made-up chain of departments, each under the previous one.
+    edges = [(str(i), str(i + 1), f"d{i + 1}") for i in range(1, 13)]
+    df = spark.createDataFrame([("c",) + e for e in edges], "corp_id string, parent_dept_id string, "
+                                                             "dept_id string, name string")
+    got = {r["dept_id"]: (list(r["path_ids"]), list(r["path_names"])) for r in build_paths(df, ["corp_id"]).collect()}
+    assert got == _brute_paths(edges)
+    assert len(got["13"][0]) == 13
+    with pytest.raises(TreeTooDeepError):
+        build_paths(df, ["corp_id"], max_depth=5)
+
+
 def _observations(spark, rows):
     return spark.createDataFrame(rows, "corp_id string, user_id string, seq long, fetched_at timestamp, ok boolean, "
                                        "name string, title string, avatar string, dept_id_list array<string>, "
