@@ -109,6 +109,17 @@ class Texts:
         starts = np.flatnonzero(self.text_of_word[:n] == self.text_of_word[size - 1:])
         return starts, _range_hashes(self.hashes, starts, starts + size, _WINDOW_BASE)
 
+    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Text and hash of each shingle of ``size`` words, in text order; a shorter text with words is one shingle."""
+        starts, hashes = self.windows(size)
+        text, short = self.text_of_word[starts], np.flatnonzero((self.n_words > 0) & (self.n_words < size))
+        if len(short):
+            whole = _range_hashes(self.hashes, self.word_bounds[short], self.word_bounds[short + 1], _WINDOW_BASE)
+            text, hashes = np.concatenate([text, short]), np.concatenate([hashes, whole])
+            order = np.argsort(text, kind="stable")
+            text, hashes = text[order], hashes[order]
+        return text, hashes
+
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Slices of whole texts of about ``limit`` bytes; a null text is an empty one."""
