@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results: instants are rendered in UTC,
@@ -44,26 +44,29 @@ def build_session(master: str = "local[*]", app_name: str = "sluice", shuffle_pa
     return configure(spark)
 
 
-def shared_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder, or None when the session names none."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def shared_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    A session that names none gets a temporary folder, which suits a single machine only.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for a job that reads it several times.
+    """Compute ``df`` once, for a job that reads it several times or builds on it in a loop.
 
-    With a shared checkpoint folder the rows are written there as Parquet and
-    read back, which cuts the lineage: later stages neither repeat the work
-    nor carry its plan, and a lost executor does not force a recompute.
-    Writing Parquet computes the rows once, where an RDD checkpoint computes
-    them for the job and again for the checkpoint file.  Without a shared
-    folder the rows are persisted on the executors (memory, spilling to disk)
-    and a lost block is recomputed from the lineage.
+    The rows are written as Parquet to the shared checkpoint folder and read back, which cuts the lineage: later
+    stages neither repeat the work nor carry its plan, and a lost executor does not force a recompute.  Writing
+    Parquet computes the rows once, where an RDD checkpoint computes them for the job and again for its file.
+    The files go when the session's JVM ends, since lazy results may read them until then.
     """
     spark = df.sparkSession
-    folder = shared_checkpoint_dir(spark)
-    if folder:
-        path = f"{folder.rstrip('/')}/materialized/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{shared_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(df.schema).parquet(path)
