@@ -119,7 +119,7 @@ def links(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
 
     A text can miss its leader and still be linked to a neighbour of the leader.  Their dissimilarities add up at
     most, so it then has a similarity of 2 * least - 1 or more to the leader: such near misses are compared once more,
-    with the neighbour of the leader that has the most links.
+    with the neighbours of the leader that are most similar to it and that have the most links.
     """
     def sketch():
         def run(batch):
@@ -156,12 +156,13 @@ def links(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
 
     first = compared(pairs)
     found = first.filter(F.col("similarity") >= least)
-    both = found.select("a", "b").union(found.select("b", "a"))
+    both = found.union(found.select("b", "a", "similarity"))
     degree = both.groupBy("b").agg(F.count("*").alias("degree"))
-    hubs = both.join(degree, "b").groupBy(F.col("a").alias("leader")).agg(F.max(F.struct("degree", "b"))["b"].alias("hub"))
+    hubs = both.join(degree, "b").groupBy(F.col("a").alias("leader")).agg(
+        F.array(F.max(F.struct("degree", "b"))["b"], F.max(F.struct("similarity", "b"))["b"]).alias("hubs"))
     missed = first.filter(F.col("similarity") < least)
     missed = missed.select(F.col("a").alias("leader"), F.col("b").alias("other")).union(missed.select("b", "a"))
-    again = missed.join(hubs, "leader").filter("hub <> other").select(*_ordered("hub", "other")).distinct()
+    again = missed.join(hubs, "leader").select("other", F.explode("hubs").alias("hub")).filter("hub <> other").select(*_ordered("hub", "other")).distinct()
     return found.union(compared(again.join(first, ["a", "b"], "left_anti")).filter(F.col("similarity") >= least))
 
 
