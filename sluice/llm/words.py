@@ -109,6 +109,11 @@ class Texts:
         starts = np.flatnonzero(self.text_of_word[:n] == self.text_of_word[size - 1:])
         return starts, _range_hashes(self.hashes, starts, starts + size, _WINDOW_BASE)
 
+    def run_hashes(self, size: int) -> np.ndarray:
+        """Hash of the ``size`` words from each word on, past the ends of texts too."""
+        starts = np.arange(max(0, len(self.hashes) - size + 1))
+        return _range_hashes(self.hashes, starts, starts + size, _WINDOW_BASE)
+
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Text and hash of each shingle of ``size`` words, in text order; a shorter text with words is one shingle."""
         starts, hashes = self.windows(size)
@@ -135,6 +140,17 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         row = end
 
 
+def range_hashes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash for the values between each two neighbouring bounds."""
+    return _range_hashes(values.astype(np.uint64), bounds[:-1], bounds[1:], _BASE)
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of each range, one range after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def repeated(keys: np.ndarray) -> np.ndarray:
     """Whether each key occurs more than once."""
     ordered = np.sort(keys)
