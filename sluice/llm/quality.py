@@ -154,15 +154,15 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     return fit(x, rows.column("_label").to_numpy().astype(float), metadata)
 
 
-def score(docs: DataFrame, model: Machine, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of every document and its ``score`` between 0 and 1; null and empty texts score too."""
+def score(docs: DataFrame, model: Machine, keep: list[str], text: str = "text", into: str = "score") -> DataFrame:
+    """The columns ``keep`` of every document and its score between 0 and 1; null and empty texts score too."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
         machine = shared.value
         return lambda batch: [np.concatenate([machine.scores(x) for x in batch_features(batch, text, machine.metadata)]).astype(float)]
 
-    return annotate(docs, keep, "score double", start, [text, *model.metadata])
+    return annotate(docs, keep, f"`{into}` double", start, [text, *model.metadata])
 
 
 def fold(key: str, folds: int) -> Column:
