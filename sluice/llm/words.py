@@ -125,9 +125,36 @@ class Texts:
             text, hashes = text[order], hashes[order]
         return text, hashes
 
+    def stream(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of each text with single spaces between its words and a zero at its end, and where texts start."""
+        ends, last = self.spans[1], self.bounds[1:] - 1
+        data, keep = self.data.copy(), self.in_word.copy()
+        data[ends], keep[ends] = 32, True
+        final = ends[self.word_bounds[1:][self.n_words > 0] - 1]
+        keep[final] = False
+        data[last], keep[last] = 0, True
+        return data[keep], np.concatenate([[0], np.cumsum(keep)])[self.bounds]
 
-def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
-    """Slices of whole texts of about ``limit`` bytes; a null text is an empty one."""
+
+def earlier(symbols: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The symbols 1 to ``depth`` places before each one; a zero, which ends a text, hides what is before it."""
+    out = [np.concatenate([np.zeros(1, symbols.dtype), symbols[:-1]])]
+    while len(out) < depth:
+        before = np.concatenate([np.zeros(1, symbols.dtype), out[-1][:-1]])
+        before[out[-1] == 0] = 0
+        out.append(before)
+    return out
+
+
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+
+def slices(column: pa.Array, limit: int = SLICE_BYTES, lower: bool = False) -> Iterator[Texts]:
+    """Slices of whole texts of about ``limit`` bytes; a null text is an empty one.
+
+    ``lower`` turns the letters A to Z into small ones.
+    """
     column = pc.fill_null(column.cast(pa.large_string()), "")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
@@ -136,7 +163,8 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         cuts = offsets[row:end + 1] - offsets[row]
-        yield Texts(row, np.insert(data[offsets[row]:offsets[end]], cuts[1:], 10), cuts + np.arange(len(cuts)))
+        part = data[offsets[row]:offsets[end]]
+        yield Texts(row, np.insert(LOWER[part] if lower else part, cuts[1:], 10), cuts + np.arange(len(cuts)))
         row = end
 
 
