@@ -135,12 +135,21 @@ class Texts:
         data[last], keep[last] = 0, True
         return data[keep], np.concatenate([[0], np.cumsum(keep)])[self.bounds]
 
+    def spelled(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words, each followed by a space, and where the words start."""
+        starts, ends = self.spans
+        data, keep = self.data.copy(), self.in_word.copy()
+        data[ends], keep[ends] = 32, True
+        sizes = ends - starts + 1
+        return data[keep], np.cumsum(sizes) - sizes
+
 
 def earlier(symbols: np.ndarray, depth: int) -> list[np.ndarray]:
     """The symbols 1 to ``depth`` places before each one; a zero, which ends a text, hides what is before it."""
-    out = [np.concatenate([np.zeros(1, symbols.dtype), symbols[:-1]])]
+    first = np.zeros(min(1, len(symbols)), symbols.dtype)
+    out = [np.concatenate([first, symbols[:-1]])]
     while len(out) < depth:
-        before = np.concatenate([np.zeros(1, symbols.dtype), out[-1][:-1]])
+        before = np.concatenate([first, out[-1][:-1]])
         before[out[-1] == 0] = 0
         out.append(before)
     return out
