@@ -19,7 +19,8 @@ from .tasks import annotate
 from .words import spread
 
 WORDS_HELD = 400_000
-BATCH_CHARACTERS = 1 << 21
+WORDS_AT_ONCE = 10_000
+BATCH_CHARACTERS = 1 << 19
 GAP = re.compile(r"(?<=\S) (?=\S)")
 UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
 
@@ -52,7 +53,8 @@ class WordTable:
             self.clear()
         new = list(set(words) - self.number.keys())
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            found = [e.ids for i in range(0, len(new), WORDS_AT_ONCE)
+                     for e in self.tokenizer.encode_batch_fast(new[i:i + WORDS_AT_ONCE], add_special_tokens=False)]
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
             self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.int32)])

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .fm_index import FMIndex
-from .tasks import annotate
+from .tasks import annotate, bound_batches
 from .words import Texts, covered, range_hashes, slices, spread
 
 WINDOW_WORDS = 13
@@ -188,6 +188,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
     ``kept``: the words that stay, joined by one space.  Windows are judged on the input.  A null text has no words; a
     null key counts as the largest.
     """
+    bound_batches(docs)
     keep = [c for c in docs.columns if c != text] if keep is None else keep
     source = docs.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*keep, text])), F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(LAST)).alias("_id"),
                          F.xxhash64(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("_node"))

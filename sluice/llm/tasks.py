@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Hand texts to Python in batches of a few megabytes, from now on in this session."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def annotate(df: DataFrame, keep: list[str], fields: str, start: Callable[[], Callable[[pa.RecordBatch], list]],
              needs: list[str] = ()) -> DataFrame:
     """The columns ``keep`` of ``df`` and new columns ``fields`` (a DDL string) computed batch by batch.
@@ -17,6 +26,7 @@ def annotate(df: DataFrame, keep: list[str], fields: str, start: Callable[[], Ca
     ``start`` runs once in each task and returns the function that turns a batch, which holds ``keep`` and
     ``needs``, into the new columns.  A kept column with the name of a new one gives way to it.
     """
+    bound_batches(df)
     new = T.StructType.fromDDL(fields)
     keep = [c for c in keep if c not in new.names]
     source = df.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*keep, *needs])))
@@ -33,6 +43,9 @@ def annotate(df: DataFrame, keep: list[str], fields: str, start: Callable[[], Ca
     return source.mapInArrow(run, schema)
 
 
-def with_text(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` with the text column in first place, so that a batch function finds it there."""
-    return df.select(F.col(f"`{text}`"), *(F.col(f"`{c}`") for c in df.columns if c != text))
+def pack(shard: np.ndarray, columns: list[np.ndarray]) -> list[pa.Array]:
+    """One row for each shard that occurs: its number, and a list of its values from each column."""
+    order = np.argsort(shard, kind="stable")
+    cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
+    bounds = np.append(cuts, len(order)).astype(np.int32)
+    return [pa.array(shard[order][cuts].astype(np.int32)), *(pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in columns)]
