@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from sluice.session import materialize
 
 from .tallies import Tally
-from .tasks import bound_batches
+from .tasks import bound_batches, pack
 from .words import Texts, member, slices
 
 DEPTH = 4
@@ -171,11 +171,13 @@ def mixed(count: np.ndarray, tokens: int, spelling: np.ndarray) -> np.ndarray:
     return np.log10((count / max(1, tokens) + 10.0 ** np.maximum(spelling.astype(float), -300)) / 2)
 
 
-def rate(tokens: int):
-    """For rare words, packed by shard: what they add to the scores of each text.
+SUMS = {"nodes": "array<long>", "known": "array<long>", "part": "array<double>", "score": "array<double>"}
 
-    Yields node, known, part (log10 of count + 0.1) and score; and, without a node, how many different words were
-    counted.
+
+def rate(tokens: int, shards: int):
+    """For rare words, packed by shard: what they add to the scores of each text, packed by shards of the texts.
+
+    ``part`` sums log10 of count + 0.1.  A row without a shard says how many different words were counted.
     """
     def run(batches):
         held = {name: [] for name in RARE}
@@ -195,13 +197,26 @@ def rate(tokens: int):
         node, times, count, spelling = node[once], times[once] >> 1, count[once], spelling[once]
         nodes, at = np.unique(node, return_inverse=True)
         sums = lambda x: np.bincount(at, times * x, len(nodes))
-        yield pa.RecordBatch.from_arrays([
-            pa.array([*nodes.tolist(), None], pa.int64()), pa.array(np.append(sums(count > 0), (total > 0).sum()).astype(np.int64)),
-            pa.array(np.append(sums(np.log10(count + 0.1)), 0.0)), pa.array(np.append(sums(mixed(count, tokens, spelling)), 0.0))],
-            ["node", "known", "part", "score"])
+        found = pack((nodes.view(np.uint64) % np.uint64(shards)).astype(np.int64), [
+            nodes, sums(count > 0).astype(np.int64), sums(np.log10(count + 0.1)), sums(mixed(count, tokens, spelling))])
+        yield pa.RecordBatch.from_arrays([found[0], pa.nulls(len(found[0]), pa.int64()), *found[1:]], ["shard", "different", *SUMS])
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int32()), pa.array([(total > 0).sum()]), *(pa.nulls(1, x.type) for x in found[1:])],
+                                         ["shard", "different", *SUMS])
     return run
 
 
+def add_up(batches):
+    """In one shard of texts, the sums of each text over all words."""
+    held = {name: [np.zeros(0, np.int64)] for name in SUMS}
+    for batch in batches:
+        for name, parts in held.items():
+            parts.append(batch.column(name).flatten().to_numpy())
+    nodes, *columns = (np.concatenate(x) for x in held.values())
+    nodes, at = np.unique(nodes, return_inverse=True)
+    known, part, score = (np.bincount(at, x, len(nodes)) for x in columns)
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (nodes, known.astype(np.int64), part, score)], ["node", "_known", "_part", "_score"])
+
+
 def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", frequent_share: float = 5e-7) -> DataFrame:
     """Score every document with what the documents that are not held out teach.
 
@@ -239,11 +254,7 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
 
         def send():
             shard, *columns = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(shard, kind="stable")
-            cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-            bounds = np.append(cuts, len(order)).astype(np.int32)
-            return rows_of(shard=pa.array(shard[order][cuts].astype(np.int32)), **{
-                name: pa.ListArray.from_arrays(bounds, pa.array(x[order])) for name, x in zip(RARE, columns)})
+            return rows_of(**dict(zip(["shard", *RARE], pack(shard, columns))))
 
         for batch in batches:
             nodes, learns = batch.column("node").to_numpy(), batch.column("learn").to_numpy(zero_copy_only=False)
@@ -275,13 +286,14 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
             yield send()
 
     made = materialize(rows.mapInArrow(run, schema))
-    rare = materialize(made.filter("shard is not null").select("shard", *RARE).repartitionById(shards, "shard").mapInArrow(
-        rate(tokens), "node long, known long, part double, score double").groupBy("node").agg(
-        *(F.sum(c).alias(f"_{c}") for c in ("known", "part", "score"))))
-    different = int((n > 0).sum()) + (ends > 0) + (rare.filter("node is null").select("_known").first() or [0])[0]
+    rated = materialize(made.filter("shard is not null").select("shard", *RARE).repartitionById(shards, "shard").mapInArrow(
+        rate(tokens, shards), "shard int, different long, " + ", ".join(f"{k} {v}" for k, v in SUMS.items())))
+    rare = rated.filter("shard is not null").select("shard", *SUMS).repartitionById(shards, "shard").mapInArrow(
+        add_up, "node long, _known long, _part double, _score double")
+    different = int((n > 0).sum()) + (ends > 0) + (rated.agg(F.sum("different")).first()[0] or 0)
     floor = math.log10(tokens + 0.1 * (different + 1))
     both = lambda c: F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0))
-    return made.filter("shard is null").join(rare.filter("node is not null"), "node", "left").select(
+    return made.filter("shard is null").join(rare, "node", "left").select(
         F.col("key").alias(key), (~F.col("learn")).alias("held_out"), "n_tokens", both("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (both("part") - F.col("n_tokens") * floor).alias("base_score"), both("score").alias("score"))
 
