@@ -19,7 +19,7 @@ from .words import Texts, covered, range_hashes, slices, spread
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
 FILTER_BITS = 27
-HELD_PIECES = 1 << 18  # pieces or anchors that a task gathers before it sends them on
+HELD_PIECES = 1 << 17  # pieces or anchors that a task gathers before it sends them on
 LAST = (1 << 63) - 1
 
 

@@ -1,7 +1,7 @@
 """Vectorised reading of texts inside Spark tasks: words, their hashes and hashes of word windows.
 
 A word is a run of bytes other than space, tab, newline, vertical tab, form feed and carriage return.  Texts
-arrive as Arrow columns and are worked on in slices of about a megabyte, so that memory follows the longest single
+arrive as Arrow columns and are worked on in slices of a quarter megabyte, so that memory follows the longest single
 text and not the batch.  Equal words, lines and windows have equal 64-bit hashes in every task.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
