@@ -30,11 +30,13 @@ class TreeTooDeepError(ValueError):
     """Raised when a walk with a depth limit still has departments to reach."""
 
 
-def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int | None = None) -> DataFrame:
+def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int | None = None,
+                trees: DataFrame | None = None) -> DataFrame:
     """Root-to-node id and name paths for every department reachable from the root.
 
     One join per level: the frontier (the last level's rows) joins the edges on
-    (tree, parent).  Trees with conflicting edges give no rows.  Each edge is
+    (tree, parent).  Trees with conflicting edges give no rows.  ``trees`` names
+    all trees; one without edges then has its root alone.  Each edge is
     used once, so a detached cycle is never reached and the walk ends after
     the deepest level: every department has one parent edge, so it sits on
     exactly one level, and the walk takes at most one join per department
@@ -46,9 +48,9 @@ def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int | None
     walk so far, and a lost executor costs one level, not the walk.
     """
     k = list(tree_key)
-    clean = (edges.select(*k, "parent_dept_id", "dept_id", "name").distinct()
-             .join(conflicting_trees(edges, k), k, "left_anti"))
-    trees = clean.select(*k).distinct()
+    conflicting = conflicting_trees(edges, k)
+    clean = edges.select(*k, "parent_dept_id", "dept_id", "name").distinct().join(conflicting, k, "left_anti")
+    trees = (clean if trees is None else trees.join(conflicting, k, "left_anti")).select(*k).distinct()
     root = trees.select(*k, F.lit(ROOT_ID).alias("dept_id"), F.lit(None).cast("string").alias("parent_dept_id"),
                         F.lit(ROOT_NAME).alias("name"), F.array(F.lit(ROOT_ID)).alias("path_ids"),
                         F.array(F.lit(ROOT_NAME)).alias("path_names"))
@@ -94,12 +96,15 @@ def sync_tree(paths: DataFrame, crawls: DataFrame) -> DataFrame:
     """Apply complete crawls in order to an empty tree.
 
     ``paths`` holds the rows each crawl writes (keyed by corp_id and
-    crawl_started_at); ``crawls`` lists every crawl with its ``complete`` flag.
+    crawl_started_at), its root at least; ``crawls`` lists every crawl with its
+    ``complete`` flag.  A crawl without rows had conflicting edges: like an
+    incomplete one, it leaves the tenant's tree as it is.
     A department's values come from the last complete crawl that wrote it; it
     is current when the tenant's latest complete crawl wrote it, otherwise it
     was retired by the first complete crawl after its last write.
     """
-    complete = crawls.filter("complete").select("corp_id", "crawl_started_at")
+    complete = (crawls.filter("complete").select("corp_id", "crawl_started_at")
+                .join(paths.select("corp_id", "crawl_started_at").distinct(), ["corp_id", "crawl_started_at"], "left_semi"))
     written = paths.join(complete, ["corp_id", "crawl_started_at"], "left_semi")
     t = F.col("crawl_started_at")
     per_dept = written.groupBy("corp_id", "dept_id").agg(

@@ -115,7 +115,9 @@ _FORM_TYPE = "array<struct<" + ",".join(f"{n}:string" for n in FORM_VALUE_FIELDS
 
 
 def _task_struct(t: Column, raw: Column, i: Column, instance_id: Column, zone: str) -> Column:
-    task_id = F.coalesce(t["taskId"], F.concat(F.lit("task_"), instance_id, F.lit("_"), i.cast("string")))
+    # A number such as 1e3 is read as a double; its text has no decimals then.
+    given = F.when(J.top_kind(F.get(raw, i), "$.taskId") == "DOUBLE", F.regexp_replace(t["taskId"], r"\.0$", "")).otherwise(t["taskId"])
+    task_id = F.coalesce(given, F.concat(F.lit("task_"), instance_id, F.lit("_"), i.cast("string")))
     return F.struct(
         i.alias("pos"),
         task_id.alias("task_id"),
@@ -271,10 +273,10 @@ def field_changes(normalized: DataFrame, accepted_only: bool = True, carry: tupl
 
 
 def quarantine_rows(normalized: DataFrame) -> DataFrame:
-    """One row per rejection: whole documents (pos NULL) and over-long fields."""
+    """One row per rejection: whole documents (pos NULL), their fields, and over-long fields of other documents."""
     docs = (normalized.filter(F.col("document_rejected"))
             .select("seq", F.lit("document").alias("entity"), F.lit(None).cast("int").alias("pos"), "corp_id"))
-    fields = (_field_rows(normalized).filter(F.col("field_too_long"))
+    fields = (_field_rows(normalized).filter(F.col("field_too_long") | F.col("document_rejected"))
               .select("seq", F.lit("field").alias("entity"), F.col("pos").cast("int"), "corp_id"))
     return docs.unionByName(fields).withColumn("reject_reason", F.lit("too_long"))
 

@@ -123,7 +123,7 @@ def orphan_departments(spark: SparkSession, folder: str) -> DataFrame:
 def department_tree(spark: SparkSession, folder: str) -> DataFrame:
     """The stored tree after applying every crawl in order."""
     edges, complete = _crawl_edges(spark, folder)
-    paths = DEP.build_paths(edges, CRAWL)
+    paths = DEP.build_paths(edges, CRAWL, trees=complete)
     return DEP.sync_tree(paths, complete)
 
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from sluice.operators.departments import TreeTooDeepError, build_paths, orphan_edges
+from sluice.operators.departments import TreeTooDeepError, build_paths, orphan_edges, sync_tree
 from sluice.operators.users import user_history
 
 T0 = datetime(2026, 4, 1)
@@ -74,3 +74,19 @@ def test_history_opens_versions_on_hash_change(spark):
     with_failures = user_history(obs, with_failures=True).orderBy("valid_from").collect()
     assert [r["fetch_status"] for r in with_failures] == ["success", "success", "success", "not_found", "success"]
     assert [r["name"] for r in with_failures][3] == "unknown"
+
+
+def test_sync_keeps_the_tree_unless_a_crawl_is_complete_and_consistent(spark):
+    """Three tenants are crawled twice; the second crawl lists nothing, conflicts, or is incomplete."""
+    first, second = datetime(2026, 1, 1), datetime(2026, 2, 1)
+    edges = [(corp, first, "1", "10", "sales") for corp in "abc"]
+    edges += [("b", second, "1", "20", "x"), ("b", second, "10", "20", "x"), ("c", second, "1", "30", "y")]
+    edges = spark.createDataFrame(edges, "corp_id string, crawl_started_at timestamp, parent_dept_id string, dept_id string, name string")
+    crawls = spark.createDataFrame([(corp, at, at == first or corp != "c") for corp in "abc" for at in (first, second)],
+                                   "corp_id string, crawl_started_at timestamp, complete boolean")
+    paths = build_paths(edges, ["corp_id", "crawl_started_at"], trees=crawls)
+    tree = {(r.corp_id, r.dept_id): r for r in sync_tree(paths, crawls).collect()}
+    assert {k: r.is_current for k, r in tree.items()} == {
+        ("a", "1"): True, ("a", "10"): False, ("b", "1"): True, ("b", "10"): True, ("c", "1"): True, ("c", "10"): True}
+    assert tree["a", "1"].last_sync_at == tree["a", "10"].updated_at == second
+    assert tree["b", "10"].last_sync_at == first

@@ -91,6 +91,20 @@ def test_quarantine_rejects_only_the_long_field(spark):
     assert D.instance_changes(norm).count() == 1
 
 
+def test_quarantine_rejects_all_fields_of_a_rejected_document(spark):
+    bodies = [_doc(title="x" * 501, formComponentValues=[{"id": "a", "name": "a"}, {"id": "b", "name": "b"}])]
+    q = D.quarantine_rows(D.normalize_documents(D.valid_documents(_fetches(spark, bodies)))).collect()
+    assert sorted((r["entity"], r["pos"]) for r in q if r["entity"] == "field") == [("field", 0), ("field", 1)]
+    assert sorted(r["entity"] for r in q) == ["document", "field", "field"]
+
+
+def test_numeric_task_ids_have_no_decimals(spark):
+    docs = D.valid_documents(_fetches(spark, [_doc(tasks=[{"status": "NEW", "taskId": 1e3}, {"status": "NEW", "taskId": 12}])]))
+    docs = docs.unionByName(D.valid_documents(_fetches(spark, [_doc(tasks=[{"status": "NEW", "taskId": "5.0"}])])))
+    ids = [t["task_id"] for r in D.normalize_documents(docs).collect() for t in r["tasks"]]
+    assert sorted(ids) == ["1000", "12", "5.0"]
+
+
 def test_retained_payload_keeps_unknown_keys(spark):
     parsed = _fetches(spark, [_doc(extra={"k": 1})])
     kept = D.retain_payloads(D.valid_documents(parsed)).filter(F.col("entity") == "document").first()
