@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .fm_index import FMIndex
 from .tasks import annotate, bound_batches
-from .words import Texts, covered, range_hashes, slices, spread
+from .words import Texts, covered, mix, range_hashes, slices, spread
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
 FILTER_BITS = 27
+ANCHOR_BITS = 34  # of an anchor's hash; the other 30 bits of a key tell texts apart
 HELD_PIECES = 1 << 17  # pieces or anchors that a task gathers before it sends them on
 LAST = (1 << 63) - 1
 
@@ -38,12 +39,13 @@ def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def shared_anchors(texts: DataFrame) -> np.ndarray:
     """A filter of 2**FILTER_BITS bits, set where anchors of different texts fall; columns node and text.
 
-    Other anchors can fall on a set bit, which costs time but never a result.
+    Other anchors can fall on a set bit, which costs time but never a result.  An anchor that only two texts share is
+    missed if both have the same 30 bits for it, once in 2**30 cases.
     """
     parts = texts.sparkSession.conf.get("spark.sql.shuffle.partitions")
     parts = 1 << max(0, int(parts) - 1).bit_length()
     width = (1 << FILTER_BITS) // parts
-    low = np.uint64(64 - FILTER_BITS)
+    low, rest = np.uint64(64 - FILTER_BITS), np.uint64(64 - ANCHOR_BITS)
 
     def gather(batches):
         def send(held):
@@ -61,7 +63,7 @@ def shared_anchors(texts: DataFrame) -> np.ndarray:
                 starts, at, hashes = anchors(texts)
                 new = np.concatenate([[True], at[1:] != at[:-1]]) if len(at) else np.zeros(0, bool)
                 node = nodes[texts.rows][texts.text_of_word[starts[new]]]
-                held.append(hashes[new] >> low << low | node >> np.uint64(FILTER_BITS))
+                held.append(hashes[new] >> rest << rest | mix(node ^ hashes[new]) >> np.uint64(ANCHOR_BITS))
                 n += len(held[-1])
                 if n > 8 * HELD_PIECES:
                     yield send(held)
@@ -75,9 +77,10 @@ def shared_anchors(texts: DataFrame) -> np.ndarray:
             for part, keys in zip(batch.column("part").to_pylist(), batch.column("keys")):
                 seen.setdefault(part, []).append(keys.values.to_numpy().view(np.uint64))
         for part, keys in seen.items():
-            spots = np.unique(np.concatenate(keys)) >> low
+            found = np.unique(np.concatenate(keys)) >> rest
+            spots = found[1:][found[1:] == found[:-1]] >> (low - rest)
             bits = np.zeros(width, bool)
-            bits[(spots[1:][spots[1:] == spots[:-1]]).astype(np.int64) - part * width] = True
+            bits[spots.astype(np.int64) - part * width] = True
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()])})
 
     rows = (texts.select("node", "text").mapInArrow(gather, "part int, keys array<long>")
