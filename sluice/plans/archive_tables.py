@@ -9,39 +9,33 @@ from pyspark.sql import functions as F
 
 from sluice.plans import backfill, catalog, directory, events
 from sluice.plans.archive import archive, load_inputs
-from sluice.plans.common import archived_fields, archived_instances, archived_tasks, landed
+from sluice.plans.common import archived_fields, archived_instances, archived_tasks
+from sluice.session import shared_checkpoint_dir
 from sluice.sources.tables import ARCHIVE_SCHEMAS, scan_table, write_table
 
 
-def archive_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Every archive table as the library's jobs build it from the landed tables."""
+def archive_tables(spark: SparkSession, folder: str, as_of: str) -> dict[str, DataFrame]:
+    """Every archive table as the library's jobs build it from the landed tables at ``as_of``."""
     return {
         "approval_instance": archived_instances(spark, folder),
         "approval_task": archived_tasks(spark, folder),
         "form_field": archived_fields(spark, folder),
-        "process_template": catalog.reconcile_templates(spark, folder).join(
-            landed(spark, folder, "process_template").select("corp_id", "process_code", "remark", "last_sync_at",
-                                                             "created_at"),
-            ["corp_id", "process_code"], "left"),
+        "process_template": catalog.reconciled_catalog(spark, folder, as_of),
         "corp_config": events.register_tenants(spark, folder),
         "user_snapshot": directory.history(spark, folder, True),
         "department_tree": directory.department_tree(spark, folder),
         "event_log": archive(load_inputs(spark, folder)).log,
-        "backfill_cursor": backfill.merge_backfill_ledger(spark, folder),
+        "backfill_cursor": backfill.merge_backfill_ledger(spark, folder, as_of),
     }
 
 
-def output_root(spark: SparkSession) -> str:
-    """A shared folder for written tables: the checkpoint folder, else the warehouse."""
-    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir"))
-    return f"{base.rstrip('/')}/archive-{uuid.uuid4().hex}"
+def write_archive_tables(spark: SparkSession, folder: str, as_of: str, target: str | None = None) -> DataFrame:
+    """Write the nine tables to ``target``, replacing earlier copies, and count what scans back.
 
-
-def write_archive_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the nine tables (replacing earlier copies) and count what scans back."""
-    target = target or output_root(spark)
-    for name, df in archive_tables(spark, folder).items():
+    Without a target they go to a new folder in the shared checkpoint folder.
+    """
+    target = target or f"{shared_checkpoint_dir(spark).rstrip('/')}/archive-{uuid.uuid4().hex}"
+    for name, df in archive_tables(spark, folder, as_of).items():
         write_table(df, target, name)
     counts = [scan_table(spark, target, name).agg(F.count("*").alias("rows"))
               .select(F.lit(name).alias("table_name"), "rows") for name in ARCHIVE_SCHEMAS]

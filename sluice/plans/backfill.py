@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from sluice.operators import backfill as B
 from sluice.operators import documents as D
 from sluice.operators.merge import merge_instances
-from sluice.plans.common import DEFAULT_AS_OF, archived_instances, as_of_literal, landed, parsed_details
+from sluice.plans.common import archived_instances, as_of_literal, landed, parsed_details
 from sluice.sources.listings import read_instance_id_pages as _read_pages
 
-# The landed span that a full backfill covers.
-DEFAULT_START = "2026-01-01 00:00:00"
-DEFAULT_END = "2026-07-01 00:00:00"
-
 
 def read_instance_id_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Instance ids listed per backfill window, up to and including the terminal page."""
@@ -22,37 +18,35 @@ def read_instance_id_pages(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def units(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
-          chunk_days: int = 7, corp_id: str | None = None, process_code: str | None = None) -> DataFrame:
+def units(spark: SparkSession, folder: str, start: str, end: str, chunk_days: int = 7, corp_id: str | None = None,
+          process_code: str | None = None) -> DataFrame:
     return B.backfill_scope(landed(spark, folder, "corp_config"), landed(spark, folder, "process_template"),
                             as_of_literal(start), as_of_literal(end), chunk_days, corp_id, process_code)
 
 
-def backfill_scope(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
-                   chunk_days: int = 7) -> DataFrame:
-    """Backfill units: active tenants x enabled templates x windows."""
+def backfill_scope(spark: SparkSession, folder: str, start: str, end: str, chunk_days: int = 7) -> DataFrame:
+    """Backfill units from ``start`` to ``end``: active tenants x enabled templates x windows."""
     return units(spark, folder, start, end, chunk_days).select(*B.WINDOW)
 
 
-def instances_in_windows(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
-                         chunk_days: int = 7) -> DataFrame:
+def instances_in_windows(spark: SparkSession, folder: str, start: str, end: str, chunk_days: int = 7) -> DataFrame:
     """Archived instances assigned to the backfill window holding their creation time."""
     return B.instances_in_windows(archived_instances(spark, folder), units(spark, folder, start, end, chunk_days),
                                   as_of_literal(start), chunk_days)
 
 
-def running_cursors(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def running_cursors(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """The newest live running cursor per template."""
     return B.running_cursors(landed(spark, folder, "backfill_cursor"), as_of_literal(as_of))
 
 
-def exclude_busy_units(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def exclude_busy_units(spark: SparkSession, folder: str, start: str, end: str, as_of: str) -> DataFrame:
     """Backfill units of templates without a live running cursor."""
     running = B.running_cursors(landed(spark, folder, "backfill_cursor"), as_of_literal(as_of))
-    return B.exclude_busy_units(units(spark, folder), running).select(*B.WINDOW)
+    return B.exclude_busy_units(units(spark, folder, start, end), running).select(*B.WINDOW)
 
 
-def expire_stale_cursors(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def expire_stale_cursors(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """The ledger with stale running cursors failed."""
     return B.expire_stale_cursors(landed(spark, folder, "backfill_cursor"), as_of_literal(as_of)).select(
         *B.WINDOW, "status", "expired")
@@ -74,7 +68,7 @@ def retry_failed_windows(ledger: DataFrame, as_of) -> DataFrame:
     return opens.unionByName(done)
 
 
-def merge_backfill_ledger(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def merge_backfill_ledger(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """The ledger after reopening and completing every failed window."""
     ledger = landed(spark, folder, "backfill_cursor")
     return B.merge_backfill_ledger(ledger, retry_failed_windows(ledger, as_of_literal(as_of))).select(
@@ -118,7 +112,7 @@ def cursor_history(spark: SparkSession, folder: str, limit: int = 50) -> DataFra
             .select(*B.WINDOW, "status", "rank"))
 
 
-# DuckDB statements over the landed tables that state what the jobs return.
+# DuckDB statements over the landed tables that state what the jobs return as of 2026-07-01.
 CURSOR_HISTORY_SQL = """
 SELECT * FROM (
   SELECT corp_id, process_code, window_start, window_end, status,
@@ -150,7 +144,7 @@ SELECT corp_id, process_code, window_start, window_end,
 FROM marked
 """
 
-# The default backfill's units: active tenants' enabled, undeleted templates
+# The units of one half-year: active tenants' enabled, undeleted templates
 # times seven-day windows from 2026-01-01 to 2026-07-01, the last one clipped.
 BACKFILL_SCOPE_SQL = """
 SELECT DISTINCT t.corp_id, t.process_code, w.window_start,

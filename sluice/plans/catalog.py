@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators import templates as T
-from sluice.plans.common import DEFAULT_AS_OF, as_of_literal, landed
+from sluice.plans.common import as_of_literal, landed
 from sluice.sources.listings import read_template_listing as _read_template_listing
 from sluice.sources.listings import remote_templates
 
@@ -25,16 +25,19 @@ def merge_templates(spark: SparkSession, folder: str) -> DataFrame:
         "updated_at")
 
 
-def reconcile_templates(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
-                        revive: bool = False) -> DataFrame:
-    """Reconcile the catalog with each tenant's latest successful listing."""
+def reconciled_catalog(spark: SparkSession, folder: str, as_of: str, revive: bool = False) -> DataFrame:
+    """The catalog table after reconciliation, with the action taken on each template."""
     remote, listed = remote_templates(landed(spark, folder, "template_responses"))
-    return T.reconcile_templates(landed(spark, folder, "process_template"), remote, listed,
-                                 as_of_literal(as_of), revive=revive).select(
+    return T.reconcile_templates(landed(spark, folder, "process_template"), remote, listed, as_of_literal(as_of), revive=revive)
+
+
+def reconcile_templates(spark: SparkSession, folder: str, as_of: str, revive: bool = False) -> DataFrame:
+    """Reconcile the catalog with each tenant's latest successful listing."""
+    return reconciled_catalog(spark, folder, as_of, revive).select(
         "corp_id", "process_code", "name", "enabled", "is_deleted", "action", "updated_at")
 
 
-def merge_template_names(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def merge_template_names(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Insert and rename templates from the latest listings, never deleting."""
     remote, listed = remote_templates(landed(spark, folder, "template_responses"))
     return T.reconcile_templates(landed(spark, folder, "process_template"), remote, listed,
@@ -49,7 +52,7 @@ def fill_template_names(spark: SparkSession, folder: str) -> DataFrame:
         "corp_id", "process_code", "name", "filled")
 
 
-def soft_delete(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def soft_delete(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Soft-delete stored templates missing from their tenant's latest successful listing."""
     templates = landed(spark, folder, "process_template")
     remote, listed = remote_templates(landed(spark, folder, "template_responses"))
@@ -59,7 +62,7 @@ def soft_delete(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) ->
         "corp_id", "process_code", "is_deleted", "updated_at")
 
 
-def update_templates(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def update_templates(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Stamp the backfill sync time on templates that have ledger rows."""
     return T.stamp_last_sync(landed(spark, folder, "process_template"), landed(spark, folder, "backfill_cursor"),
                              as_of_literal(as_of)).select("corp_id", "process_code", "last_sync_at", "updated_at")
@@ -74,7 +77,7 @@ def list_templates(spark: SparkSession, folder: str, enabled_only: bool = True)
     return t.select("corp_id", "process_code", "name", F.row_number().over(w).cast("int").alias("rank"))
 
 
-# DuckDB statements over the landed tables that state what the jobs return.
+# DuckDB statements over the landed tables that state what the jobs return as of 2026-07-01.
 LIST_TEMPLATES_SQL = """
 SELECT corp_id, process_code, name,
        CAST(row_number() OVER (PARTITION BY corp_id ORDER BY process_code) AS INTEGER) AS rank

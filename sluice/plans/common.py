@@ -11,10 +11,6 @@ from sluice.session import configure
 from sluice.sources.details import parse_detail_responses
 from sluice.sources.landed import read_landed
 
-# Reference instant of the archive's maintenance jobs: the end of the landed span.
-DEFAULT_AS_OF = "2026-07-01 00:00:00"
-
-
 # Landed tables whose rows may repeat as exact copies of one key.
 COPY_KEYS = {
     "process_template": ("corp_id", "process_code"),

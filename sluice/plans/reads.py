@@ -17,9 +17,6 @@ from sluice.operators import documents as D
 from sluice.plans.common import archived_fields, archived_instances, archived_tasks, as_of_literal, landed
 
 LOG_STATUSES = ("pending", "processing", "success", "failed")
-# Retention reference time for the purge job: its 90-day cutoff falls inside
-# the landed log.
-PURGE_AS_OF = "2026-05-01 00:00:00"
 
 
 def _top(df: DataFrame, order: list[Column], limit: int) -> DataFrame:
@@ -55,8 +52,8 @@ def recent_events(spark: SparkSession, folder: str, limit: int = 10) -> DataFram
         "seq", "corp_id", "status", "rank")
 
 
-def purge_event_log(spark: SparkSession, folder: str, as_of: str = PURGE_AS_OF, days: int = 90) -> DataFrame:
-    """The log without successful events older than the retention period."""
+def purge_event_log(spark: SparkSession, folder: str, as_of: str, days: int = 90) -> DataFrame:
+    """The log without successful events that are more than ``days`` older than ``as_of``."""
     return purged_log(landed(spark, folder, "event_log"), as_of_literal(as_of), days).select(
         "seq", "corp_id", "status", "received_at")
 
@@ -193,6 +190,7 @@ SELECT * FROM (
   FROM event_log) WHERE rank <= 10
 """
 
+# As of 2026-05-01, with 90 days of retention.
 PURGE_EVENT_LOG_SQL = """
 SELECT seq, corp_id, status, received_at FROM event_log
 WHERE NOT (status = 'success' AND received_at < TIMESTAMPTZ '2026-05-01 00:00:00+00' - INTERVAL '2160 hours')
