@@ -212,11 +212,11 @@ def sync_directory(spark: SparkSession, folder: str) -> DataFrame:
     return directory_outcomes(spark, folder)
 
 
-def sync_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def sync_outcomes(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Counts of metadata-sync outcomes per tenant, entity and action."""
     from sluice.plans.catalog import merge_template_names
 
-    templates = (merge_template_names(spark, folder).filter(F.col("action").isin("inserted", "renamed"))
+    templates = (merge_template_names(spark, folder, as_of).filter(F.col("action").isin("inserted", "renamed"))
                  .select("corp_id", F.lit("template").alias("entity"), "action"))
     departments = department_tree(spark, folder).select("corp_id", F.lit("department").alias("entity"),
                                                         F.lit("written").alias("action"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
 from sluice.operators.departments import TreeTooDeepError, build_paths, orphan_edges, sync_tree
 from sluice.operators.users import user_history
+from sluice.plans.catalog import merge_template_names
+from sluice.plans.directory import directory_outcomes, sync_outcomes
 
 T0 = datetime(2026, 4, 1)
 
@@ -90,3 +93,14 @@ def test_sync_keeps_the_tree_unless_a_crawl_is_complete_and_consistent(spark):
         ("a", "1"): True, ("a", "10"): False, ("b", "1"): True, ("b", "10"): True, ("c", "1"): True, ("c", "10"): True}
     assert tree["a", "1"].last_sync_at == tree["a", "10"].updated_at == second
     assert tree["b", "10"].last_sync_at == first
+
+
+def test_sync_outcomes_count_templates_and_users(spark, small):
+    as_of = "2026-07-01 00:00:00"
+    got = {(r["corp_id"], r["entity"], r["action"]): r["count"] for r in sync_outcomes(spark, small, as_of).collect()}
+    templates = Counter((r["corp_id"], "template", r["action"]) for r in merge_template_names(spark, small, as_of).collect()
+                        if r["action"] in ("inserted", "renamed"))
+    users = {(r["corp_id"], "user", action): r[f"users_{action}"] for r in directory_outcomes(spark, small).collect()
+             for action in ("changed", "skipped", "failed") if r[f"users_{action}"]}
+    assert templates and users
+    assert {k: n for k, n in got.items() if k[1] != "department"} == templates | users
