@@ -4,6 +4,9 @@ Every text becomes a sequence of shingles of five words.  A repeated shingle is
 so that the shingles of one text are all different.  Each of several sketches draws the two smallest shingles under
 its own random order and keeps them in text order: two texts share a sketch often only if they have most shingles in
 common and in the same order.  Texts that share a sketch are compared by aligning their shingles.
+
+Sketches settle large groups with few comparisons but can miss a link.  The rest is found exactly: if every text lists
+its shingles from rare to common, two similar texts share one among the first of both.
 """
 
 from __future__ import annotations
@@ -11,16 +14,21 @@ from __future__ import annotations
 from bisect import bisect_left
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.session import materialize
 
 from .components import components
-from .tasks import annotate
-from .words import mix, repeated, slices
+from .tasks import annotate, bound_batches
+from .words import mix, repeated, slices, spread
 
 SHINGLE_WORDS = 5
 SKETCHES = 16
+SLOT_BITS = 27
+LEVELS = (2, 8, 64)  # occurrences from which a shingle belongs to the next level
+HELD_SHINGLES = 1 << 20  # shingles that a task gathers before it sends them on
+CELL = 512  # texts with the same shingle that one step of the join compares with as many others
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (2, SKETCHES), np.uint64) | np.uint64(1)
 
 
@@ -57,6 +65,76 @@ def sketches(text: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def levels(texts: DataFrame) -> np.ndarray:
+    """How common shingles are: two bits for each of 2**SLOT_BITS slots, the highest level of the shingles in it.
+
+    Level 0 holds only shingles that a single text has.  Others can share a slot or a shortened hash and then count as
+    more common than they are, which costs time but never a result.
+    """
+    bound_batches(texts)
+    bits = min(SLOT_BITS - 2, max(0, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    parts, width = 1 << bits, 1 << (SLOT_BITS - bits)
+
+    def gather(batches):
+        def send(held):
+            keys = np.sort(np.concatenate(held) >> np.uint64(32 - bits))
+            cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
+            full = np.flatnonzero(np.diff(cuts))
+            return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.ListArray.from_arrays(
+                np.append(cuts[full], len(keys)).astype(np.int32), pa.array(keys.astype(np.uint32).view(np.int32)))], ["part", "keys"])
+
+        held, n = [], 0
+        for batch in batches:
+            for some in slices(batch.column("text")):
+                of, hashes = some.shingles(SHINGLE_WORDS)
+                held.append(hashes[occurrences(of, hashes) == 0])
+                n += len(held[-1])
+                if n > HELD_SHINGLES:
+                    yield send(held)
+                    held, n = [], 0
+        if n:
+            yield send(held)
+
+    def mark(batches):
+        seen = {}
+        for batch in batches:
+            for part, keys in zip(batch.column("part").to_pylist(), batch.column("keys")):
+                seen.setdefault(part, []).append(keys.values.to_numpy().view(np.uint32))
+        for part, keys in seen.items():
+            found, counts = np.unique(np.concatenate(keys), return_counts=True)
+            out = np.zeros(width, np.uint8)
+            for level, least in enumerate(LEVELS, 1):
+                out[found[counts >= least] >> np.uint32(32 + bits - SLOT_BITS)] = level
+            packed = out[::4] | out[1::4] << 2 | out[2::4] << 4 | out[3::4] << 6
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "levels": pa.array([packed.tobytes()])})
+
+    rows = (texts.select("text").mapInArrow(gather, "part int, keys array<int>")
+            .repartitionById(parts, "part").mapInArrow(mark, "part int, levels binary"))
+    out = np.zeros((parts, width // 4), np.uint8)
+    for part, packed in rows.toLocalIterator():
+        out[part] = np.frombuffer(packed, np.uint8)
+    return out.ravel()
+
+
+def rarest(text: np.ndarray, hashes: np.ndarray, common: np.ndarray, least: float, n: int) -> tuple[np.ndarray, ...]:
+    """The shingles by which each of n texts can be found: bounds of each text's share, hashes, and places to the end.
+
+    Shingles are ordered by level and hash.  A similar text has at least the share ``least`` of them, and so one of
+    those returned, unless no other text has any of them.  ``text`` is sorted and each shingle of a text is different.
+    """
+    slot = hashes >> np.uint64(64 - SLOT_BITS)
+    level = common[slot >> np.uint64(2)] >> (slot & np.uint64(3)).astype(np.uint8) * np.uint8(2) & np.uint8(3)
+    sizes = np.bincount(text, minlength=n)
+    needed = np.ceil(least * sizes - 1e-9).astype(np.int64)
+    open_ = np.flatnonzero((np.bincount(text[level > 0], minlength=n) >= np.maximum(needed, 1))[text])
+    order = open_[np.lexsort((hashes[open_], level[open_], text[open_]))]
+    of = text[order]
+    starts = np.flatnonzero(np.diff(of, prepend=-1))
+    left = sizes[of] - spread(np.zeros(len(starts), np.int64), sizes[of[starts]])
+    kept = (left >= needed[of]) & (level[order] > 0)
+    return np.searchsorted(of[kept], np.arange(n + 1)), hashes[order[kept]], left[kept]
+
+
 def rising(places: np.ndarray) -> int:
     """Length of the longest rising subsequence."""
     if np.all(places[1:] > places[:-1]):
@@ -114,31 +192,64 @@ def candidates(texts: DataFrame, agreeing: int = 2) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").filter(same >= agreeing).select("a", "b")
 
 
+def unsettled(texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) that can reach the similarity ``least`` and are not linked yet, directly or through others.
+
+    ``texts`` has node, size, and the rarest shingles and their places to the end; ``roots`` has node and root.  At the
+    first shingle that two texts share, both must have as many left as have to match.  The texts with a common shingle
+    are dealt to cells, each of which compares a bounded number of them.
+    """
+    held = (texts.filter(F.size("rare") > 0).join(roots, "node", "left")
+            .select("node", "size", F.coalesce("root", "node").alias("root"), F.explode(F.arrays_zip("rare", "left")).alias("s"))
+            .select("node", "size", "root", F.col("s.rare").alias("shingle"), F.col("s.left").alias("left")))
+    mixed = held.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).filter("low <> high")
+    cells = F.ceil(F.col("n") / CELL)
+    held = materialize(held.join(mixed.select("shingle", cells.alias("cells")), "shingle").withColumn("own", F.expr("pmod(xxhash64(node), cells)")))
+    side = lambda name, own, other: held.select("shingle", F.col("own").alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)).alias(other),
+                                                F.struct("node", "size", "root", "left").alias(name))
+    needed = F.ceil((F.col("x.size") + F.col("y.size")) * (least / (1 + least)) - 1e-6)
+    return (side("x", "row", "column").join(side("y", "column", "row").withColumnsRenamed({"shingle": "_s", "row": "_r", "column": "_c"}),
+                                            (F.col("shingle") == F.col("_s")) & (F.col("row") == F.col("_r")) & (F.col("column") == F.col("_c"))
+                                            & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
+                                            & (F.least("x.left", "y.left") >= needed))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+
+
 def links(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
     """Pairs of different texts whose aligned shingles reach the similarity ``least``: columns a, b, similarity.
 
+    Not every such pair is returned, but the two texts of every one are linked, directly or through others.
+
     A text can miss its leader and still be linked to a neighbour of the leader.  Their dissimilarities add up at
     most, so it then has a similarity of 2 * least - 1 or more to the leader: such near misses are compared once more,
-    with the neighbours of the leader that are most similar to it and that have the most links.
+    with the neighbours of the leader that are most similar to it and that have the most links.  Whatever is still
+    apart is found by rare shingles.
     """
+    source = docs.select(_text_node(text), F.col(f"`{text}`").alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(levels(source))
+
     def sketch():
+        common = shared.value
+
         def run(batch):
-            out = [None] * batch.num_rows
+            out, size, rare, left = ([None] * batch.num_rows for _ in range(4))
             for texts in slices(batch.column("text")):
                 of, hashes = texts.shingles(SHINGLE_WORDS)
                 if len(of):
+                    number = occurrences(of, hashes)
                     for row, values in zip(np.unique(of), sketches(of, labelled(of, hashes)).view(np.int64)):
                         out[texts.first + row] = values
-            return [out]
+                    of, hashes = of[number == 0], hashes[number == 0]
+                    bounds, first, places = rarest(of, hashes, common, least, len(texts))
+                    for row, n in enumerate(np.bincount(of, minlength=len(texts)).tolist()):
+                        some = slice(bounds[row], bounds[row + 1])
+                        size[texts.first + row], rare[texts.first + row], left[texts.first + row] = n, first[some].view(np.int64), places[some]
+            return [out, size, rare, left]
         return run
 
-    source = docs.select(_text_node(text), F.col(f"`{text}`").alias("text"))
-    sketched = materialize(annotate(source, ["node"], "sketch array<long>", sketch, ["text"])
+    sketched = materialize(annotate(source, ["node"], "sketch array<long>, size long, rare array<long>, left array<long>", sketch, ["text"])
                            .filter("sketch is not null").dropDuplicates(["node"]))
     pairs = materialize(candidates(sketched))
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    needed = materialize(source.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
-    side = lambda name: needed.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
 
     def align():
         def keys(column):
@@ -151,6 +262,9 @@ def links(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
         return lambda batch: [[alignment(x, y, 2 * least - 1) for x, y in zip(keys(batch.column("text_a")), keys(batch.column("text_b")))]]
 
     def compared(some):
+        wanted = some.select(F.col("a").alias("node")).union(some.select("b")).distinct()
+        needed = materialize(source.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+        side = lambda name: needed.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
         return materialize(annotate(some.join(side("a"), "a").join(side("b"), "b"), ["a", "b"], "similarity double", align,
                                     ["text_a", "text_b"]).filter("similarity > 0"))
 
@@ -163,7 +277,9 @@ def links(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
     missed = first.filter(F.col("similarity") < least)
     missed = missed.select(F.col("a").alias("leader"), F.col("b").alias("other")).union(missed.select("b", "a"))
     again = missed.join(hubs, "leader").select("other", F.explode("hubs").alias("hub")).filter("hub <> other").select(*_ordered("hub", "other")).distinct()
-    return found.union(compared(again.join(first, ["a", "b"], "left_anti")).filter(F.col("similarity") >= least))
+    found = found.union(compared(materialize(again.join(first, ["a", "b"], "left_anti"))).filter(F.col("similarity") >= least))
+    rest = materialize(unsettled(sketched, components(found.select("a", "b")), least).join(first, ["a", "b"], "left_anti"))
+    return found.union(compared(rest).filter(F.col("similarity") >= least))
 
 
 def groups(docs: DataFrame, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:

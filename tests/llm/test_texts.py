@@ -62,6 +62,25 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 5, 8, 9, 10, 11, 12]
 
 
+def test_near_duplicates_from_one_template(spark):
+    """Made-up texts: 300 fill the same template in their own way, and each has one near copy."""
+    template, texts = prose("template", 240).split(), []
+    for i in range(300):
+        own = [f"{w}-{i}" if j % 40 == 5 else w for j, w in enumerate(template)]
+        copy = [f"{w}-copy" if j % 60 == 25 else w for j, w in enumerate(own)]
+        texts += [" ".join(own), " ".join(copy)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    parts = [set(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(parts):
+        for j in range(i):
+            if len(a & parts[j]) >= 0.8 * len(a | parts[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) == 300
+    assert {r.doc_id: r.group_id for r in near_duplicates.groups(docs).collect()} == dict(enumerate(group))
+
+
 def test_quality_measures(docs):
     got = {r.doc_id: r for r in perplexity.judge(docs, perplexity.train(docs), ["doc_id"]).collect()}
     assert len(got) == 14
