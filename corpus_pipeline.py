@@ -33,7 +33,7 @@ def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target shares of one and a half times all words."""
     mixed = mixing.mix(docs, lambda place, _: (5, 2, 1)[place % 3], share=1.5)
-    return _documents(mixing.repeat(mixed), docs)
+    return _documents(mixing.repeat(mixed, whole=True), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

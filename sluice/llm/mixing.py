@@ -67,8 +67,14 @@ def mix(docs: DataFrame, weight: Callable[[int, str | None], float], share: floa
         "size", "source_size", "target", "copies", "part", "taken")
 
 
-def repeat(mixed: DataFrame, text: str = "text") -> DataFrame:
-    """Turn decisions into documents: one row for each copy, and one with the first words for a part."""
+def repeat(mixed: DataFrame, text: str = "text", whole: bool = False) -> DataFrame:
+    """Turn decisions into documents: one row for each copy, and one with the first words for a part.
+
+    With ``whole`` no text is cut: a part of half a document or more becomes a copy, a smaller one is left out.
+    """
+    if whole:
+        rounded = (F.col("part") > 0) & (2 * F.col("part") >= F.col("size"))
+        mixed = mixed.withColumns({"copies": F.col("copies") + rounded.cast("int"), "part": F.lit(0)})
     words = F.filter(F.split(F.col(f"`{text}`"), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     pieces = F.array_repeat(F.col(f"`{text}`"), F.col("copies"))
     first = F.when(F.col("part") > 0, F.array(F.array_join(F.slice(words, 1, F.col("part").cast("int")), " "))).otherwise(F.array().cast("array<string>"))

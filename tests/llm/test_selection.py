@@ -31,6 +31,21 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(docs.limit(0), lambda *_: 1).count() == 0
 
 
+def test_pipeline_mixes_whole_texts(spark):
+    """Made-up texts of two lines; no source's target is a whole number of them."""
+    import corpus_pipeline
+
+    texts = {i: f"{i} first line\nand {'more ' * (i % 7 + 20)}" for i in range(90)}
+    docs = spark.createDataFrame([(i, t, "abc"[i % 3], len(t)) for i, t in texts.items()], "doc_id long, text string, source string, n_chars long")
+    cut = mixing.mix(docs, lambda place, _: (5, 2, 1)[place % 3], share=1.5).collect()
+    assert any(r.part for r in cut)
+    got = corpus_pipeline.mixed_sources(spark, docs, "").collect()
+    assert all(r.text == texts[r.doc_id] for r in got)
+    for source in "abc":
+        target = next(r.target for r in cut if r.source == source)
+        assert sum(len(r.text.split()) for r in got if r.source == source) == pytest.approx(target, abs=16)
+
+
 def test_shards_are_even(spark):
     rows = [(i, 10 if i % 3 else i % 97, i % 7, 5 if i % 3 else i) for i in range(5000)] + [(None, None, 1, None)] * 2
     table = spark.createDataFrame(rows, "id long, a long, size long, same long")
