@@ -206,25 +206,25 @@ def _flatten(x: Column, corp_id: Column, request_instance: Column, zone: str) ->
     return J.bind(arrays, finish)
 
 
-def normalize_documents(docs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def normalize_documents(docs: DataFrame, zone: str = DEFAULT_ZONE, carry: tuple[str, ...] = ()) -> DataFrame:
     """Flatten valid documents: one row per document with instance columns,
     ``tasks`` and ``form_values`` arrays, and the width verdict
-    ``document_rejected``.
+    ``document_rejected``; ``carry`` columns pass through.
 
     Expects columns seq, corp_id, fetched_at, process_instance_id and
     process_code (the request keys) and ``doc``.  Every value is looked up in
     the document once, in a projection, and the flattening reads those values.
     """
     request_instance, request_code = F.col("process_instance_id"), F.col("process_code")
-    extracted = docs.select("seq", "corp_id", "fetched_at", request_instance.alias("request_instance_id"),
+    extracted = docs.select("seq", "corp_id", "fetched_at", *carry, request_instance.alias("request_instance_id"),
                             F.col("fetched_at").alias("last_event_time"),
                             _extract(F.col("doc"), request_instance, request_code).alias("_x"))
     # As in parse_detail_responses, the flattened struct is unpacked by a
     # generator so that filters on the verdict stay where the flattening runs.
     flat = _flatten(F.col("_x"), F.col("corp_id"), F.col("request_instance_id"), zone)
-    return extracted.select("seq", "corp_id", "fetched_at", "request_instance_id", "last_event_time",
+    return extracted.select("seq", "corp_id", "fetched_at", *carry, "request_instance_id", "last_event_time",
                             F.inline_outer(F.array(F.struct(flat.alias("_doc"))))).select(
-        "seq", "corp_id", "fetched_at", "request_instance_id", *[f"_doc.{n}" for n in _INSTANCE_TEXT],
+        "seq", "corp_id", "fetched_at", *carry, "request_instance_id", *[f"_doc.{n}" for n in _INSTANCE_TEXT],
         "_doc.create_time", "_doc.finish_time", "last_event_time", "_doc.tasks", "_doc.form_values",
         "_doc.document_rejected")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.fold import keyed_fold
+from sluice.operators.states import Fold
 
 INSTANCE_KEY = ("corp_id", "process_instance_id")
 INSTANCE_LAST_NON_NULL = ("title", "status", "result", "originator_user_id", "originator_user_name",
@@ -39,3 +40,8 @@ def merge_form_fields(state: DataFrame | None, changes: DataFrame,
     """Each template's field catalog: the latest non-NULL name and type ('' overwrites)."""
     return keyed_fold(state, changes, FIELD_KEY, order, last_non_null=("field_name", "field_type", "raw_payload"),
                       kept={"is_deleted": F.lit(False)})
+
+# The same rules for states that are stored and merged batch by batch.
+INSTANCE_FOLD = Fold(INSTANCE_KEY, ("seq",), INSTANCE_LAST_NON_NULL, first=("process_code",), highest=("last_event_time",))
+TASK_FOLD = Fold(TASK_KEY, ("seq", "pos"), TASK_LAST_NON_NULL)
+FIELD_FOLD = Fold(FIELD_KEY, ("seq", "pos"), ("field_name", "field_type", "raw_payload"))
