@@ -42,6 +42,6 @@ def merge_form_fields(state: DataFrame | None, changes: DataFrame,
                       kept={"is_deleted": F.lit(False)})
 
 # The same rules for states that are stored and merged batch by batch.
-INSTANCE_FOLD = Fold(INSTANCE_KEY, ("seq",), INSTANCE_LAST_NON_NULL, first=("process_code",), highest=("last_event_time",))
+INSTANCE_FOLD = Fold(INSTANCE_KEY, ("seq",), INSTANCE_LAST_NON_NULL, first=("process_code",), highest=("last_event_time",), kept=("deleted_at", "timestamp"))
 TASK_FOLD = Fold(TASK_KEY, ("seq", "pos"), TASK_LAST_NON_NULL)
-FIELD_FOLD = Fold(FIELD_KEY, ("seq", "pos"), ("field_name", "field_type", "raw_payload"))
+FIELD_FOLD = Fold(FIELD_KEY, ("seq", "pos"), ("field_name", "field_type", "raw_payload"), kept=("is_deleted", "boolean"))

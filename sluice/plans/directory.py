@@ -9,6 +9,7 @@ from sluice.operators import departments as DEP
 from sluice.operators import users as U
 from sluice.operators.fold import keyed_fold
 from sluice.plans.common import archived_instances, archived_tasks, landed
+from sluice.plans.stored_tables import stored_history
 from sluice.sources import listings as L
 
 CRAWL = ["corp_id", "crawl_started_at"]
@@ -32,16 +33,16 @@ def history(spark: SparkSession, folder: str, with_failures: bool) -> DataFrame:
     return U.user_history(_observations(spark, folder), with_failures=with_failures)
 
 
-def user_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 profile history from successful fetches."""
-    return history(spark, folder, False).select(
+def user_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The stored type-2 profile history from successful fetches."""
+    return stored_history(spark, folder, False, target).select(
         "corp_id", "user_id", "snapshot_hash", "valid_from", "valid_to", "is_current", "name", "title", "avatar",
         "dept_id_list", "fetch_status")
 
 
-def user_history_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 profile history in which failed fetches open 'unknown' versions."""
-    return history(spark, folder, True).select(
+def user_history_failures(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The stored type-2 profile history in which failed fetches open 'unknown' versions."""
+    return stored_history(spark, folder, True, target).select(
         "corp_id", "user_id", "snapshot_hash", "valid_from", "valid_to", "is_current", "name", "dept_id_list",
         "fetch_status", "fetch_error")
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import documents as D
-from sluice.plans.common import (archived_fields, archived_instances, archived_tasks, landed,
-                                 normalized_documents, parsed_details)
+from sluice.plans.common import landed, normalized_documents, parsed_details
+from sluice.plans.stored_tables import merged_table
 from sluice.sources.details import read_instance_details as _read_instance_details
 
 
@@ -60,23 +60,27 @@ def retain_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return D.retain_payloads(D.valid_documents(parsed_details(spark, folder)))
 
 
-def merge_instances(spark: SparkSession, folder: str) -> DataFrame:
-    """The instance table folded from all accepted document changes."""
-    return archived_instances(spark, folder).select(
+def merge_instances(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The stored instance table after folding all accepted document changes into it.
+
+    The store at ``target`` goes on from what it holds; without one, a new store is made.
+    """
+    return merged_table(spark, folder, "instances", target).select(
         "corp_id", "process_instance_id", "process_code", "title", "status", "result", "originator_user_id",
         "originator_user_name", "originator_dept_id", "originator_dept_name", "create_time", "finish_time",
         "last_event_time", "deleted_at", "created_at", "updated_at")
 
 
-def merge_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    """The task table folded from all accepted task changes."""
-    return archived_tasks(spark, folder).select(
+def merge_tasks(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The stored task table after folding all accepted task changes into it."""
+    return merged_table(spark, folder, "tasks", target).select(
         "corp_id", "process_instance_id", "task_id", F.col("task_order").cast("int"), "activity_id", "node_name",
         "status", "result", "approver_user_id", "approver_user_name", "approver_dept_id", "approver_dept_name",
         "start_time", "end_time", "remark", "created_at", "updated_at")
 
 
-def merge_form_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Each template's form-field catalog."""
-    return archived_fields(spark, folder).select(
-        "corp_id", "process_code", "field_id", "field_name", "field_type", "is_deleted", "created_at", "updated_at")
+def merge_form_fields(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Each template's stored form-field catalog."""
+    return merged_table(spark, folder, "fields", target).select(
+        "corp_id", "process_code", "field_id", "field_name", "field_type",
+        F.coalesce("is_deleted", F.lit(False)).alias("is_deleted"), "created_at", "updated_at")

@@ -48,8 +48,11 @@ def remote_templates(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return items, latest
 
 
-def read_user_profiles(responses: DataFrame) -> DataFrame:
-    """One observation per profile fetch: a success with profile fields or a failure with its text."""
+def read_user_profiles(responses: DataFrame, with_payload: bool = False) -> DataFrame:
+    """One observation per profile fetch: a success with profile fields or a failure with its text.
+
+    ``with_payload`` adds the profile's own JSON as ``raw_payload``.
+    """
     v = F.col("_v")
     r = "$.result"
     transport = F.col("error").isNotNull()
@@ -68,7 +71,8 @@ def read_user_profiles(responses: DataFrame) -> DataFrame:
                     F.when(ok, J.text(v, f"{r}.title")).alias("title"),
                     F.when(ok, J.text(v, f"{r}.avatar")).alias("avatar"),
                     F.when(ok, ids).alias("dept_id_list"),
-                    F.when(~ok, error_text).alias("error_text")))
+                    F.when(~ok, error_text).alias("error_text"),
+                    *([F.when(ok, J.to_text(J.at(v, r))).alias("raw_payload")] if with_payload else [])))
 
 
 def department_requests(responses: DataFrame) -> DataFrame:

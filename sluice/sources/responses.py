@@ -18,10 +18,10 @@ def body_variant(body: str = "body") -> Column:
 
 
 def errcode_failed(v: Column) -> Column:
-    """True when the body carries a truthy ``errcode`` other than 0."""
+    """True when the body carries an ``errcode`` other than 0."""
     k = J.kind(v, "$.errcode")
     code = J.text(v, "$.errcode")
-    return F.coalesce(k.isNotNull() & (k != "VOID") & ~F.coalesce(code.isin("0", "", "false", "0.0"), F.lit(False)),
+    return F.coalesce(k.isNotNull() & (k != "VOID") & ~F.coalesce(code.isin("0", "0.0"), F.lit(False)),
                       F.lit(False))
 
 
