@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sluice.session import materialize
+from sluice.session import materialize, release
 
 from .components import components
 from .tasks import annotate, bound_batches
@@ -177,19 +177,20 @@ def candidates(texts: DataFrame, agreeing: int = 2) -> DataFrame:
     """Pairs of texts (a, b) to compare, from the sketches of distinct texts: columns node, sketch.
 
     In each group that shares a sketch, members are paired with one leader, and with another among those that share
-    the next sketch too: the number of pairs grows with the members and not with their square.  Leaders differ from
-    sketch to sketch.  Pairs that agree in fewer than ``agreeing`` sketches are far from similar.
+    the next sketch too: the number of pairs grows with the members and not with their square.  Every second sketch
+    orders the texts alike, so most members of a large group meet the same few leaders in all sketches.  Pairs that agree
+    in fewer than ``agreeing`` sketches are far from similar; the others come with their number of ``agreeing`` sketches.
     """
     held = texts.select("node", F.posexplode("sketch").alias("place", "value"),
                         "sketch").select("node", "place", "value", F.get("sketch", (F.col("place") + 1) % SKETCHES).alias("next"))
-    pairs, turn = [], F.struct(F.xxhash64("node", "place"), "node")
+    pairs, turn = [], F.struct(F.xxhash64("node", F.col("place") % 2), "node")
     for keys in (["place", "value"], ["place", "value", "next"]):
         groups = held.groupBy(keys).agg(F.min(turn)["node"].alias("a"), F.max(turn)["node"].alias("last")).filter("a <> last").drop("last")
         pairs.append(held.join(groups, keys).filter("a <> node").select(*_ordered("a", "node")))
     pairs = pairs[0].union(pairs[1]).distinct()
     of = lambda side: texts.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}"))
     same = F.size(F.filter(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), lambda x: x))
-    return pairs.join(of("a"), "a").join(of("b"), "b").filter(same >= agreeing).select("a", "b")
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", same.alias("agreeing")).filter(F.col("agreeing") >= agreeing)
 
 
 def unsettled(texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
@@ -265,10 +266,20 @@ def links(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
         wanted = some.select(F.col("a").alias("node")).union(some.select("b")).distinct()
         needed = materialize(source.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
         side = lambda name: needed.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
-        return materialize(annotate(some.join(side("a"), "a").join(side("b"), "b"), ["a", "b"], "similarity double", align,
+        made = materialize(annotate(some.select("a", "b").join(side("a"), "a").join(side("b"), "b"), ["a", "b"], "similarity double", align,
                                     ["text_a", "text_b"]).filter("similarity > 0"))
-
-    first = compared(pairs)
+        release(needed)
+        return made
+
+    # Each text first meets the one it agrees with most.  That links nearly all of a group, and of the other pairs only
+    # those between texts that are still apart are compared.
+    best = F.max_by("b", F.struct("agreeing", "b")).alias("best")
+    nearest = materialize(pairs.union(pairs.select("b", "a", "agreeing")).groupBy("a").agg(best).select(*_ordered("a", "best")).distinct())
+    first = compared(nearest)
+    roots = materialize(components(first.filter(F.col("similarity") >= least).select("a", "b")))
+    root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+    apart = pairs.join(nearest, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
+    first = first.union(compared(materialize(apart.filter("root_a is null or root_b is null or root_a <> root_b").select("a", "b"))))
     found = first.filter(F.col("similarity") >= least)
     both = found.union(found.select("b", "a", "similarity"))
     degree = both.groupBy("b").agg(F.count("*").alias("degree"))
