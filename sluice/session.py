@@ -62,11 +62,19 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows are written as Parquet to the shared checkpoint folder and read back, which cuts the lineage: later
     stages neither repeat the work nor carry its plan, and a lost executor does not force a recompute.  Writing
     Parquet computes the rows once, where an RDD checkpoint computes them for the job and again for its file.
-    The files go when the session's JVM ends, since lazy results may read them until then.
+    The files go with ``release``, or else when the session's JVM ends, since lazy results may read them until then.
     """
     spark = df.sparkSession
     path = f"{shared_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     written = spark._jvm.org.apache.hadoop.fs.Path(path)
     written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.schema(df.schema).parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path)
+    kept.materialized = written
+    return kept
+
+
+def release(*made: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned and that nothing will read again."""
+    for df in made:
+        df.materialized.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(df.materialized, True)
