@@ -28,6 +28,7 @@ SKETCHES = 16
 SLOT_BITS = 27
 LEVELS = (2, 8, 64)  # occurrences from which a shingle belongs to the next level
 HELD_SHINGLES = 1 << 20  # shingles that a task gathers before it sends them on
+MARKS = 1 << 24  # bits of the filter that keeps texts nobody asked for out of a join
 CELL = 512  # texts with the same shingle that one step of the join compares with as many others
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (2, SKETCHES), np.uint64) | np.uint64(1)
 
@@ -173,7 +174,7 @@ def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def candidates(texts: DataFrame, agreeing: int = 2) -> DataFrame:
+def candidates(texts: DataFrame, agreeing: int = 5) -> DataFrame:
     """Pairs of texts (a, b) to compare, from the sketches of distinct texts: columns node, sketch.
 
     In each group that shares a sketch, members are paired with one leader, and with another among those that share
@@ -193,6 +194,16 @@ def candidates(texts: DataFrame, agreeing: int = 2) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", same.alias("agreeing")).filter(F.col("agreeing") >= agreeing)
 
 
+def marked(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``source`` whose node is in ``wanted``, and a few others, found without moving ``source``.
+
+    The wanted nodes become bits in a table of at most ``MARKS`` / 64 rows, whatever their number.
+    """
+    word, bit = F.expr(f"pmod(node, {MARKS}) div 64").alias("word"), "shiftleft(1L, cast(pmod(node, 64) as int))"
+    marks = wanted.groupBy(word).agg(F.expr(f"bit_or({bit})").alias("marks"))
+    return source.select("*", word).join(F.broadcast(marks), "word").filter(f"marks & {bit} <> 0").drop("word", "marks")
+
+
 def unsettled(texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
     """All pairs (a, b) that can reach the similarity ``least`` and are not linked yet, directly or through others.
 
@@ -264,7 +275,7 @@ def links(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
 
     def compared(some):
         wanted = some.select(F.col("a").alias("node")).union(some.select("b")).distinct()
-        needed = materialize(source.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+        needed = materialize(marked(source, wanted).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
         side = lambda name: needed.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
         made = materialize(annotate(some.select("a", "b").join(side("a"), "a").join(side("b"), "b"), ["a", "b"], "similarity double", align,
                                     ["text_a", "text_b"]).filter("similarity > 0"))
