@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from sluice.session import materialize
 
-from .cuts import KEY_BITS, cuts
+from .cuts import KEY_BITS, cuts, small
 from .tasks import annotate
 from .words import slices
 
@@ -32,19 +32,20 @@ def water_fill(sizes: list[int], weights: list[float], total: float, epochs: flo
 
 
 def mix(docs: DataFrame, weight: Callable[[int, str | None], float], share: float = 1.0, epochs: float = 2.0, seed: int = 0,
-        text: str = "text", source: str = "source") -> DataFrame:
+        text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
     """Decide how often each document is taken so that the sources reach their target sizes, in words.
 
     ``weight`` gives a source's weight from its place in code point order (a null source is last) and its name; the
     sources share ``share`` times all words.  The totals of the sources, one row for each, pass through the driver.
     Adds to the columns of ``docs``: size, source_size, target, copies (whole repetitions), part (words of a last,
     fractional one) and taken.  A source that is taken 1.3 times has every document once, and again those whose seeded
-    hashes come first, until the target is met; the last of these counts in part.  A null text has no words.
+    hashes of key and text come first, until the target is met; the last of these counts in part, and so does each of its
+    equals if rows repeat.  A null text has no words.  Columns of ``docs`` with the name of an added one give way to it.
     """
     def count():
         return lambda batch: [np.concatenate([t.n_words for t in slices(batch.column(text))])]
 
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in docs.columns)), 64 - KEY_BITS)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"`{key}`"), F.col(f"`{text}`")), 64 - KEY_BITS)
     sized = annotate(docs.withColumn("_draw", draw), [*docs.columns, "_draw"], "size long", count, [text])
     origin = F.col(f"`{source}`")
     rows = materialize(annotate(docs.withColumn("_draw", draw), [source, "_draw"], "size long", count, [text]))
@@ -54,11 +55,12 @@ def mix(docs: DataFrame, weight: Callable[[int, str | None], float], share: floa
     for part, ((name, size), target) in enumerate(zip(totals, targets)):
         copies = int(target // size) if size else 0
         plan.append((part, name, size, float(target), copies, round(target) - copies * size))
+    parts = len(plan)
     plan = docs.sparkSession.createDataFrame(plan, T.StructType.fromDDL(
         "part int, _source string, source_size long, target double, copies int, wanted long"))
-    cut = cuts(rows.join(plan, origin.eqNullSafe(F.col("_source"))).select("part", F.col("_draw").alias("key"), F.col("size").alias("weight")),
-               plan.select("part", "wanted"))
-    plan = plan.join(cut, "part").drop("part")
+    cut = cuts(rows.join(small(plan, parts), origin.eqNullSafe(F.col("_source"))).select("part", F.col("_draw").alias("key"), F.col("size").alias("weight")),
+               plan.select("part", "wanted"), parts)
+    plan = small(plan.join(cut, "part").drop("part"), parts)
     again, last = F.col("_draw") < F.col("cut"), F.col("_draw") == F.col("cut")
     part = F.when(last & (F.col("at") > 0), F.expr("cast(size * ((wanted - before) / at) as long)")).otherwise(0)
     out = sized.join(plan, origin.eqNullSafe(F.col("_source"))).withColumns({"part": part, "copies": F.col("copies") + again.cast("int")})

@@ -261,6 +261,7 @@ def links(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
 
     sketched = materialize(annotate(source, ["node"], "sketch array<long>, size long, rare array<long>, left array<long>", sketch, ["text"])
                            .filter("sketch is not null").dropDuplicates(["node"]))
+    shared.destroy()
     pairs = materialize(candidates(sketched))
 
     def align():

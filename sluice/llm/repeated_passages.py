@@ -184,12 +184,12 @@ def search(batches):
                 ["node", "starts"])
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: list[str] | None = None, spacing: bool = False) -> DataFrame:
     """Remove each word in a window whose words also start in a document with a smaller key.
 
     Returns the columns ``keep`` of every document (all but the text unless named) and n_words, n_removed and
-    ``kept``: the words that stay, joined by one space.  Windows are judged on the input.  A null text has no words; a
-    null key counts as the largest.
+    ``kept``: the words that stay, joined by one space or, with ``spacing``, by the white space that follows them in the
+    text.  Windows are judged on the input.  A null text has no words; a null key counts as the largest.
     """
     bound_batches(docs)
     keep = [c for c in docs.columns if c != text] if keep is None else keep
@@ -216,7 +216,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
                 gone |= (copy[texts.rows] & (texts.n_words >= WINDOW_WORDS))[texts.text_of_word]
                 n_words.append(texts.n_words)
                 n_removed.append(np.bincount(texts.text_of_word[gone], minlength=len(texts)))
-                kept += kept_texts(texts, ~gone)
+                kept += kept_texts(texts, ~gone, spacing)
             return [np.concatenate(n_words), np.concatenate(n_removed), pa.array(kept, pa.binary()).cast(pa.string())]
         return run
 
@@ -224,15 +224,18 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
     return annotate(final, keep, "n_words long, n_removed long, kept string", drop, ["_copy", "_starts", text])
 
 
-def kept_texts(texts: Texts, stays: np.ndarray) -> list[bytes]:
-    """The words that stay in each text, joined by one space."""
-    starts, ends = texts.spans[0][stays], texts.spans[1][stays]
-    sizes = ends - starts + 1
-    data = texts.data[spread(starts, sizes)]
-    data[np.cumsum(sizes) - 1] = 32
-    cuts = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, texts.bounds)]
+def kept_texts(texts: Texts, stays: np.ndarray, spacing: bool = False) -> list[bytes]:
+    """The words that stay in each text, joined by one space or by the white space that follows them there."""
+    starts, ends = texts.spans
+    ends = np.minimum(np.append(starts[1:], len(texts.data)), texts.bounds[1:][texts.text_of_word]) if spacing else ends + 1
+    starts, ends = starts[stays], ends[stays]
+    data = texts.data[spread(starts, ends - starts)]
+    sizes = np.cumsum(ends - starts)
+    if not spacing:
+        data[sizes - 1] = 32
+    cuts = np.concatenate([[0], sizes])[np.searchsorted(starts, texts.bounds)]
     data = data.tobytes()
-    return [data[a:max(a, b - 1)] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+    return [data[a:b].rstrip() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from sluice.session import materialize
 
 from .cuts import cuts
 
-PLACE_BITS, TEXT_BITS = 24, 28  # of a cut key; eight more bits come from the row
+PLACE_BITS, GROUP_BITS = 24, 28  # of a cut key; eight more bits come from the rows of heavy groups
 
 
 def kd_shards(rows: DataFrame, dimensions: list[str], weight: str, group: str, leaf: float) -> DataFrame:
@@ -19,21 +19,26 @@ def kd_shards(rows: DataFrame, dimensions: list[str], weight: str, group: str, l
 
     Every node of the tree is cut at the weighted median of the dimension in which it is widest, relative to the whole
     table (the first of equals), until a shard holds ``leaf`` of the weight or less on average.  Rows with the same
-    value are ordered by their ``group`` and then by a hash, so that a hot value can be cut and a group stays together
-    unless a median falls into it.  Slots number the rows of a shard without gaps from 0.  Null values count as the
-    smallest.
+    value are ordered by their ``group``, which stays together.  Only a group with more than a fiftieth of ``leaf``, and more
+    than the heaviest row, is ordered by a hash of its rows, so that a median can cut it.  Slots number the rows of a shard
+    without gaps from 0.  Null values count as the smallest.
     """
-    spans = rows.agg(F.sum(weight), F.count("*"), *(f(d) for d in dimensions for f in (F.min, F.max))).first()
-    total, count, ends = spans[0] or 0, spans[1], spans[2:]
+    spans = rows.agg(F.sum(weight), F.count("*"), F.max(weight), *(f(d) for d in dimensions for f in (F.min, F.max))).first()
+    total, count, heaviest, ends = spans[0] or 0, spans[1], spans[2] or 0, spans[3:]
     low, high = ends[::2], ends[1::2]
     levels = max(0, math.ceil(math.log2(total / leaf) - 1e-9)) if total else 0
     columns = rows.columns
     place = {d: (F.coalesce((F.col(d) - F.lit(a)) / F.lit(float(b - a) or 1.0), F.lit(0.0)) if b is not None else F.lit(0.0))
              for d, a, b in zip(dimensions, low, high)}
-    tie = F.shiftleft(F.shiftrightunsigned(F.xxhash64(group), 64 - TEXT_BITS), 60 - PLACE_BITS - TEXT_BITS) + \
-        F.shiftrightunsigned(F.xxhash64(*columns), 64 - (60 - PLACE_BITS - TEXT_BITS))
-    nodes = rows.withColumn("shard", F.lit(0))
-    for _ in range(levels):
+    row_bits = 60 - PLACE_BITS - GROUP_BITS
+    # There are fewer than 50 such groups for each shard.
+    heavy = rows.groupBy(F.col(group).alias("_group")).agg(F.sum(weight).alias("_all")).filter(
+        F.col("_all") > max(leaf / 50, heaviest)).select("_group", F.lit(True).alias("_heavy"))
+    own = F.when(F.col("_heavy"), F.shiftrightunsigned(F.xxhash64(*columns), 64 - row_bits)).otherwise(0)
+    tie = F.shiftleft(F.shiftrightunsigned(F.xxhash64(group), 64 - GROUP_BITS), row_bits) + own
+    nodes = rows.join(F.broadcast(heavy), F.col(group).eqNullSafe(F.col("_group")), "left").select(
+        *columns, F.lit(0).alias("shard"), tie.alias("_tie"))
+    for level in range(levels):
         widths = nodes.groupBy("shard").agg(F.sum(weight).alias("_all"), *(
             (F.max(x) - F.min(x)).alias(f"_{i}") for i, x in enumerate(place.values())))
         widest = F.greatest(*(f"_{i}" for i in range(len(place))), F.lit(0.0))
@@ -41,13 +46,13 @@ def kd_shards(rows: DataFrame, dimensions: list[str], weight: str, group: str, l
         chosen = widths.select("shard", axis.alias("_axis"), F.ceil(F.col("_all") / 2).alias("wanted"))
         at = reduce(lambda rest, i: F.when(F.col("_axis") == i, list(place.values())[i]).otherwise(rest), range(len(place)), F.lit(0.0))
         keyed = materialize(nodes.join(F.broadcast(chosen), "shard").withColumn(
-            "_key", F.shiftleft((at * ((1 << PLACE_BITS) - 1)).cast("long"), 60 - PLACE_BITS) + tie))
+            "_key", F.shiftleft((at * ((1 << PLACE_BITS) - 1)).cast("long"), 60 - PLACE_BITS) + F.col("_tie")))
         cut = cuts(keyed.select(F.col("shard").alias("part"), F.col("_key").alias("key"), F.col(weight).alias("weight")),
-                   chosen.select(F.col("shard").alias("part"), "wanted"))
+                   chosen.select(F.col("shard").alias("part"), "wanted"), 1 << level)
         mostly_above = (F.col("_key") == F.col("cut")) & (F.col("wanted") - F.col("before") < F.col("at") / 2)
         above = (F.col("_key") > F.col("cut")) | mostly_above
         nodes = keyed.join(F.broadcast(cut), F.col("shard") == F.col("part")).withColumn(
-            "shard", F.col("shard") * 2 + above.cast("int")).select(*columns, "shard")
+            "shard", F.col("shard") * 2 + above.cast("int")).select(*columns, "shard", "_tie")
     # Number the rows in runs that a hash makes, and move each run behind those before it.
     runs = nodes.withColumn("_run", F.pmod(F.xxhash64(*columns), F.lit(count // 100_000 + 1)))
     sizes = runs.groupBy("shard", "_run").agg(F.count("*").alias("_n"))

@@ -166,15 +166,19 @@ def grow(grams: DataFrame, tree: SuffixTree, least_share: float = 5e-6, least_ga
     tree.chances = np.log10(np.concatenate(levels)).astype(np.float32)
 
 
-def mixed(count: np.ndarray, tokens: int, spelling: np.ndarray) -> np.ndarray:
-    """log10 probability of words from their counts and their spelling."""
-    return np.log10((count / max(1, tokens) + 10.0 ** np.maximum(spelling.astype(float), -300)) / 2)
+def mixed(count: np.ndarray, tokens: int, ends: int, spelling: np.ndarray) -> np.ndarray:
+    """log10 probability of words from their counts and their spelling.
+
+    ``ends`` of the ``tokens`` are ends of texts; both parts leave their share to them.
+    """
+    words = 1 - ends / max(1, tokens) if tokens > ends else 1.0
+    return np.log10((count / max(1, tokens) + words * 10.0 ** np.maximum(spelling.astype(float), -300)) / 2)
 
 
 SUMS = {"nodes": "array<long>", "known": "array<long>", "part": "array<double>", "score": "array<double>"}
 
 
-def rate(tokens: int, shards: int):
+def rate(tokens: int, ends: int, shards: int):
     """For rare words, packed by shard: what they add to the scores of each text, packed by shards of the texts.
 
     ``part`` sums log10 of count + 0.1.  A row without a shard says how many different words were counted.
@@ -198,7 +202,7 @@ def rate(tokens: int, shards: int):
         nodes, at = np.unique(node, return_inverse=True)
         sums = lambda x: np.bincount(at, times * x, len(nodes))
         found = pack((nodes.view(np.uint64) % np.uint64(shards)).astype(np.int64), [
-            nodes, sums(count > 0).astype(np.int64), sums(np.log10(count + 0.1)), sums(mixed(count, tokens, spelling))])
+            nodes, sums(count > 0).astype(np.int64), sums(np.log10(count + 0.1)), sums(mixed(count, tokens, ends, spelling))])
         yield pa.RecordBatch.from_arrays([found[0], pa.nulls(len(found[0]), pa.int64()), *found[1:]], ["shard", "different", *SUMS])
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int32()), pa.array([(total > 0).sum()]), *(pa.nulls(1, x.type) for x in found[1:])],
                                          ["shard", "different", *SUMS])
@@ -267,7 +271,7 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
                 part = batch.slice(texts.first, len(texts))
                 yield rows_of(key=part.column("key"), node=part.column("node"), learn=part.column("learn"), n_tokens=pa.array(texts.n_words + 1),
                               known=pa.array((sums(count > 0) + (ends > 0)).astype(np.int64)), part=pa.array(sums(np.log10(count + 0.1)) + np.log10(ends + 0.1)),
-                              score=pa.array(sums(mixed(count, tokens, spelling[hit])) + end))
+                              score=pa.array(sums(mixed(count, tokens, ends, spelling[hit])) + end))
                 # Other words: one entry for each text and word, with twice the count and a bit for texts to learn from, and
                 # the mean spelling of its occurrences.
                 word, of, spelling = texts.hashes[~hit], of[~hit], spelling[~hit]
@@ -287,7 +291,7 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
 
     made = materialize(rows.mapInArrow(run, schema))
     rated = materialize(made.filter("shard is not null").select("shard", *RARE).repartitionById(shards, "shard").mapInArrow(
-        rate(tokens, shards), "shard int, different long, " + ", ".join(f"{k} {v}" for k, v in SUMS.items())))
+        rate(tokens, ends, shards), "shard int, different long, " + ", ".join(f"{k} {v}" for k, v in SUMS.items())))
     rare = rated.filter("shard is not null").select("shard", *SUMS).repartitionById(shards, "shard").mapInArrow(
         add_up, "node long, _known long, _part double, _score double")
     different = int((n > 0).sum()) + (ends > 0) + (rated.agg(F.sum("different")).first()[0] or 0)

@@ -46,6 +46,33 @@ def test_pipeline_mixes_whole_texts(spark):
         assert sum(len(r.text.split()) for r in got if r.source == source) == pytest.approx(target, abs=16)
 
 
+def test_pipeline_stages_keep_clashing_columns(spark):
+    """Made-up documents with columns that have the names which stages use inside, and a map."""
+    import corpus_pipeline
+
+    names = ["size", "target", "copies", "n_words", "_node", "_score", "kept"]
+    rows = [(i, "ab"[i % 2], "en", f"{i} " * 20 + "\nend", 70, *(f"{n}{i}" for n in names), {"k": i}) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string, n_chars long, "
+                                 + ", ".join(f"{n} string" for n in names) + ", more map<string,int>")
+    for stage in (corpus_pipeline.one_of_each_group, corpus_pipeline.new_passages, corpus_pipeline.mixed_sources):
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        found = got.collect()
+        assert found and all(r[n] == f"{n}{r.doc_id}" for r in found for n in names) and all(r.more == {"k": r.doc_id} for r in found)
+
+
+def test_equal_rows_share_a_shard(spark):
+    """Groups of five among rows of one size, so that medians fall into groups; one group is as large as two shards."""
+    rows = [(i, 9, i // 5 if i < 3000 else -1) for i in range(4000)]
+    got = shards.kd_shards(spark.createDataFrame(rows, "id long, size long, same long"), ["size"], "size", "same", 4000 * 9 / 8).collect()
+    where = {}
+    for r in got:
+        where.setdefault(r.same, []).append(r.shard)
+    assert len(set(where.pop(-1))) > 1 and all(len(set(w)) == 1 for w in where.values())
+    held = [r.shard for r in got]
+    assert all(held.count(s) == pytest.approx(500, rel=0.04) for s in range(8))
+
+
 def test_shards_are_even(spark):
     rows = [(i, 10 if i % 3 else i % 97, i % 7, 5 if i % 3 else i) for i in range(5000)] + [(None, None, 1, None)] * 2
     table = spark.createDataFrame(rows, "id long, a long, size long, same long")

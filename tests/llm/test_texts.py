@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,16 @@ def test_repeated_passages(docs):
     assert sorted(got) == sorted(expected)
 
 
+def test_passages_leave_line_breaks(spark):
+    """Made-up texts that share a passage of 20 words."""
+    passage = prose("p", 20)
+    rows = [(1, f"{passage}."), (2, f" {passage}\tone  two\n\nthree\n"), (3, f"one\n two \n{passage}\n\nthree"), (4, f"a\r\nb {passage}\n"), (5, passage)]
+    left = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), spacing=True)
+    last = passage.split()[-1]
+    assert {r.doc_id: r.kept for r in left.collect()} == {
+        1: f"{passage}.", 2: f"{last}\tone  two\n\nthree", 3: "one\n two \nthree", 4: "a\r\nb", 5: ""}
+
+
 def test_near_duplicates(docs):
     groups = {(r.doc_id, r.group_id) for r in near_duplicates.groups(docs).collect()}
     assert {g for d, g in groups if d in (5, 6, 7, None)} == {5}
@@ -120,6 +131,12 @@ def test_text_scores(docs):
         assert r.base_score == pytest.approx(base) and -math.inf < r.score < 0
 
 
+def test_word_chances_add_up():
+    """Three words with the counts 5, 2 and 0, whose spellings have all the probability, and 3 ends of texts."""
+    chances = 10 ** suffix_tree.mixed(np.array([5, 2, 0]), 10, 3, np.log10([0.5, 0.2, 0.3]))
+    assert chances.sum() + 3 / 10 == pytest.approx(1)
+
+
 def test_quality_classifier(spark):
     """Made-up texts: plain words are good, words with marks are bad; every other label is held out."""
     rows = [(i, prose(i, 60) if i % 3 else prose(i, 60).replace(" ", "%%% "), 90 if i % 2 else None) for i in range(400)]
