@@ -11,6 +11,7 @@ from sluice.operators.fold import keyed_fold
 from sluice.plans.common import archived_instances, archived_tasks, landed
 from sluice.plans.stored_tables import stored_history
 from sluice.sources import listings as L
+from sluice.sources.store import replaced
 
 CRAWL = ["corp_id", "crawl_started_at"]
 
@@ -128,9 +129,12 @@ def department_tree(spark: SparkSession, folder: str) -> DataFrame:
     return DEP.sync_tree(paths, complete)
 
 
-def sync_departments(spark: SparkSession, folder: str) -> DataFrame:
-    """The department tree after every crawl: complete ones overwrite and retire."""
-    return department_tree(spark, folder)
+def sync_departments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the department tree after every crawl: complete ones overwrite and retire.
+
+    The tree replaces table ``departments`` of the store at ``target``; without one, a new store is made.
+    """
+    return replaced("departments", department_tree(spark, folder), ["corp_id"], target)
 
 
 def read_department_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +184,7 @@ def directory_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     edges, complete = _crawl_edges(spark, folder)
     latest = _latest_crawl(spark, folder).join(complete, CRAWL)
     latest_edges = edges.join(latest.select(*CRAWL), CRAWL, "left_semi")
-    paths = DEP.build_paths(latest_edges, CRAWL)
+    paths = DEP.build_paths(latest_edges, CRAWL, trees=latest)
     tree_rows = (paths.join(latest.filter("complete").select(*CRAWL), CRAWL, "left_semi")
                  .groupBy("corp_id").agg(F.count("*").alias("tree_rows")))
     members = _distinct_members(read_department_members(spark, folder))

@@ -9,6 +9,7 @@ from sluice.operators import documents as D
 from sluice.plans.common import landed, normalized_documents, parsed_details
 from sluice.plans.stored_tables import merged_table
 from sluice.sources.details import read_instance_details as _read_instance_details
+from sluice.sources.store import replaced
 
 
 def read_instance_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,9 +51,12 @@ def extract_form_fields(spark: SparkSession, folder: str) -> DataFrame:
         "seq", F.col("pos").cast("int"), "corp_id", "process_code", "field_id", "field_name", "field_type")
 
 
-def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Changes that break column widths: whole documents and single fields."""
-    return D.quarantine_rows(normalized_documents(spark, folder))
+def quarantine_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the changes that break column widths: whole documents and single fields.
+
+    They replace table ``quarantine`` of the store at ``target``; without one, a new store is made.
+    """
+    return replaced("quarantine", D.quarantine_rows(normalized_documents(spark, folder)), ["seq"], target)
 
 
 def retain_payloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ import pytest
 from sluice.operators.departments import TreeTooDeepError, build_paths, orphan_edges, sync_tree
 from sluice.operators.users import user_history
 from sluice.plans.catalog import merge_template_names
-from sluice.plans.directory import directory_outcomes, sync_outcomes
+from sluice.plans.directory import directory_outcomes, sync_directory, sync_outcomes
+from sluice.sources.landed import LANDED_SCHEMAS
 
 T0 = datetime(2026, 4, 1)
 
@@ -104,3 +105,15 @@ def test_sync_outcomes_count_templates_and_users(spark, small):
              for action in ("changed", "skipped", "failed") if r[f"users_{action}"]}
     assert templates and users
     assert {k: n for k, n in got.items() if k[1] != "department"} == templates | users
+
+
+def test_empty_crawl_writes_its_root(spark, tmp_path):
+    """Made-up responses: one tenant's complete crawl lists nothing, another's fails, a third's has one department."""
+    day = datetime(2026, 1, 1)
+    bodies = {"none": '{"errcode":0,"result":[]}', "failed": '{"errcode":5}', "one": '{"errcode":0,"result":[{"dept_id":7,"name":"A","parent_id":1}]}'}
+    rows = {"department_responses": [(i, corp, day, day, "1", body, None) for i, (corp, body) in enumerate(bodies.items())]
+            + [(9, "one", day, day, "7", bodies["none"], None)]}
+    for table in ("department_responses", "member_responses", "user_responses"):
+        spark.createDataFrame(rows.get(table, []), LANDED_SCHEMAS[table]).write.parquet(str(tmp_path / f"{table}.parquet"))
+    got = {r.corp_id: r.tree_rows for r in sync_directory(spark, str(tmp_path)).collect()}
+    assert got == {"none": 1, "failed": 0, "one": 2}
