@@ -2,8 +2,8 @@
 
 A window is 13 consecutive words.  Each window is filed under its anchor: the run of six words in it with the
 smallest hash, so equal windows have equal anchors.  A fixed-size filter marks the anchors that several texts share.
-Only windows with a marked anchor are cut out and sent to the shard of their anchor, which builds an FM-index over
-its pieces and streams them through it to find the smallest document with each window.
+Only windows with a marked anchor are cut out and sent to the shard of their anchor.  FM-indexes over the pieces of one
+or more shards, a bounded number of words at a time, find the smallest document with each window.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ ANCHOR_WORDS = 6
 FILTER_BITS = 27
 ANCHOR_BITS = 34  # of an anchor's hash; the other 30 bits of a key tell texts apart
 HELD_PIECES = 1 << 17  # pieces or anchors that a task gathers before it sends them on
+SHARDS = 1 << 12  # at least; a task indexes one after another, so its memory doesn't follow the corpus
+INDEX_WORDS = 1 << 21  # small shards share an index until it has so many words
 LAST = (1 << 63) - 1
 
 
@@ -86,17 +88,18 @@ def shared_anchors(texts: DataFrame) -> np.ndarray:
     rows = (texts.select("node", "text").mapInArrow(gather, "part int, keys array<long>")
             .repartitionById(parts, "part").mapInArrow(mark, "part int, bits binary"))
     out = np.zeros((parts, max(1, width // 8)), np.uint8)
-    for part, bits in rows.toLocalIterator():
+    for part, bits in rows.collect():  # in one job: an iterator would run the parts one after another
         out[part] = np.frombuffer(bits, np.uint8)
     return out.ravel()
 
 
 def pieces(texts: DataFrame, marked: np.ndarray) -> DataFrame:
-    """Runs of windows with the same marked anchor, packed by shard.
+    """Runs of windows with the same marked anchor, packed and sorted by shard.
 
     Each piece has its text (node), document, first word and words; a piece of n windows has n + 12 words.
     """
-    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = parts * -(-SHARDS // parts)
     shared = texts.sparkSession.sparkContext.broadcast(marked)
     columns = {"shard": "int", "nodes": "array<long>", "ids": "array<long>", "firsts": "array<int>", "sizes": "array<int>", "words": "array<int>"}
 
@@ -135,19 +138,32 @@ def pieces(texts: DataFrame, marked: np.ndarray) -> DataFrame:
         if n:
             yield send(held)
 
-    return (texts.mapInArrow(cut, ", ".join(f"{k} {v}" for k, v in columns.items())).repartitionById(shards, "shard"))
+    return (texts.mapInArrow(cut, ", ".join(f"{k} {v}" for k, v in columns.items()))
+            .repartitionById(parts, (F.col("shard") % parts).cast("int")).sortWithinPartitions("shard"))
 
 
 def search(batches):
-    """In one shard, the windows whose words also start in a smaller document: node and first words."""
-    columns = [[] for _ in range(5)]
+    """The windows whose words also start in a smaller document, from pieces sorted by shard: node and first words."""
+    held, n, last = [], 0, -1
     for batch in batches:
-        for column, name in zip(columns, ("nodes", "ids", "firsts", "sizes", "words")):
-            column.append(batch.column(name).flatten().to_numpy())
-    if not columns[0]:
-        return
-    node, key, first, size, words = (np.concatenate(x) for x in columns)
-    columns.clear()
+        shards = batch.column("shard").to_numpy()
+        cuts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
+        for start, end in zip(cuts, [*cuts[1:], len(shards)]):
+            if n >= INDEX_WORDS and shards[start] != last:
+                yield from repeats(held)
+                held, n = [], 0
+            held.append(batch.slice(start, end - start))
+            n += len(held[-1].column("words").flatten())
+            last = shards[start]
+    if held:
+        yield from repeats(held)
+
+
+def repeats(batches: list[pa.RecordBatch]):
+    """What ``search`` returns, for the pieces of whole shards."""
+    node, key, first, size, words = (np.concatenate([batch.column(name).flatten().to_numpy() for batch in batches])
+                                     for name in ("nodes", "ids", "firsts", "sizes", "words"))
+    batches.clear()
     bounds = np.concatenate([[0], np.cumsum(size)])
     _, example, kind = np.unique(range_hashes(words.view(np.uint32), bounds), return_index=True, return_inverse=True)
     lowest = np.full(len(example), LAST)

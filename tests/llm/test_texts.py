@@ -64,6 +64,17 @@ def test_passages_leave_line_breaks(spark):
         1: f"{passage}.", 2: f"{last}\tone  two\n\nthree", 3: "one\n two \nthree", 4: "a\r\nb", 5: ""}
 
 
+def test_anchors_are_marked_side_by_side(spark, docs):
+    """Not with one job for each part of the filter."""
+    texts, context = docs.select(F.xxhash64("text").alias("node"), "text"), spark.sparkContext
+    context.setJobGroup("anchors", "mark shared anchors")
+    try:
+        marked = repeated_passages.shared_anchors(texts)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert marked.any() and len(context.statusTracker().getJobIdsForGroup("anchors")) < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_near_duplicates(docs):
     groups = {(r.doc_id, r.group_id) for r in near_duplicates.groups(docs).collect()}
     assert {g for d, g in groups if d in (5, 6, 7, None)} == {5}
