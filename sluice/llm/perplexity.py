@@ -1,16 +1,18 @@
 """Quality rules with an n-gram model: modified Kneser-Ney over bytes, and perplexity bands for each language.
 
-The model is counted in Spark over all reference texts and kept in sorted arrays, one for each order.  An n-gram is
-left to the shorter ones if it has less than ``least_share`` of all counts of its order, which bounds an array by
-1 / least_share entries whatever the size of the corpus.
+The model is counted in Spark over all reference texts.  Tasks hold it in sorted arrays, one for each order, except for
+the rare n-grams of the highest order: those stay in a table, which is joined with the places where texts have an
+n-gram that the arrays lack.  So every n-gram counts, and the arrays don't follow the size of the corpus: there are at
+most 2**24 n-grams of three bytes, and 1 / least_share frequent ones of four.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sluice.session import materialize
+from sluice.session import materialize, release
 
 from .tallies import Tally
 from .tasks import annotate, bound_batches
@@ -55,43 +57,61 @@ def is_reference(texts: Texts) -> np.ndarray:
 
 
 class Model:
-    """Probabilities of n-grams and weights of contexts in sorted arrays, by order."""
+    """Probabilities of n-grams and weights of contexts in sorted arrays, by order.
+
+    ``rare`` is a table of the grams of the highest order, with their counts n, that the arrays leave out.
+    """
 
     def __init__(self):
-        self.keys, self.chances, self.contexts, self.rest = [], [], [], []
+        self.keys, self.chances, self.contexts, self.totals, self.rest, self.discounts = [], [], [], [], [], []
+        self.rare: DataFrame | None = None
 
-    def chance(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Probability of each gram's last byte after those before it."""
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"rare": None}  # tasks get the arrays only
+
+    def look_up(self, grams: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each gram's last byte after those before it, and which grams the arrays of ``order`` lack."""
         if not order:
-            return np.full(len(grams), 1 / 256)
+            return np.full(len(grams), 1 / 256), np.zeros(0, np.int64)
         keys, found = self.keys[order - 1], np.zeros(len(grams))
         at = np.minimum(np.searchsorted(keys, grams), max(0, len(keys) - 1))
         hit = keys[at] == grams if len(keys) else np.zeros(len(grams), bool)
         found[hit] = self.chances[order - 1][at[hit]]
         missed = np.flatnonzero(~hit)
         if len(missed):
-            context, contexts = grams[missed] >> 8, self.contexts[order - 1]
-            at = np.minimum(np.searchsorted(contexts, context), max(0, len(contexts) - 1))
-            weight = np.where(contexts[at] == context, self.rest[order - 1][at], 1.0) if len(contexts) else 1.0
-            found[missed] = weight * self.chance(grams[missed] & ((1 << 8 * (order - 1)) - 1), order - 1)
-        return found
-
-    def add_order(self, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, discounts: np.ndarray) -> None:
-        """The next order, from counts of grams and of their contexts; discounts are for counts of 1, 2 and more."""
-        order = np.argsort(keys)
-        keys, counts, totals = keys[order], counts[order], totals[order]
-        own = (counts - discounts[np.minimum(counts, 3) - 1]) / totals
-        contexts, at = np.unique(keys >> 8, return_inverse=True)
-        rest = 1 - np.bincount(at, own, len(contexts))
-        lower = self.chance(keys & ((1 << 8 * len(self.keys)) - 1), len(self.keys))
+            found[missed] = self.shorter(grams[missed], order)
+        return found, missed
+
+    def shorter(self, grams: np.ndarray, order: int) -> np.ndarray:
+        """The part of each gram's probability that comes from shorter grams."""
+        context, contexts = grams >> 8, self.contexts[order - 1]
+        at = np.minimum(np.searchsorted(contexts, context), max(0, len(contexts) - 1))
+        weight = np.where(contexts[at] == context, self.rest[order - 1][at], 1.0) if len(contexts) else 1.0
+        return weight * self.look_up(grams & ((1 << 8 * (order - 1)) - 1), order - 1)[0]
+
+    def own(self, grams: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+        """The part of each gram's probability that comes from its own count."""
+        totals = self.totals[order - 1][np.searchsorted(self.contexts[order - 1], grams >> 8)]
+        return (counts - self.discounts[order - 1][np.minimum(counts, 3) - 1]) / totals
+
+    def add_order(self, grams: tuple[np.ndarray, np.ndarray], contexts: tuple[np.ndarray, ...], discounts: np.ndarray) -> None:
+        """The next order: grams and their counts; contexts, the sum of their counts, and how many grams they have
+        with a count of 1, 2 and more, which ``discounts`` are for."""
+        (keys, counts), (context, totals, *few) = (tuple(x[np.argsort(part[0])] for x in part) for part in (grams, contexts))
+        self.contexts.append(context)
+        self.totals.append(totals)
+        self.rest.append(np.maximum(sum(d * n for d, n in zip(discounts, few)) / totals, 1e-9))
+        self.discounts.append(discounts)
+        order = len(self.contexts)
+        self.chances.append(self.own(keys, counts, order) + self.shorter(keys, order))
         self.keys.append(keys)
-        self.chances.append(own + rest[at] * lower)
-        self.contexts.append(contexts)
-        self.rest.append(np.maximum(rest, 1e-9))
 
 
 def train(docs: DataFrame, text: str = "text", least_share: float = 5e-7) -> Model:
-    """Count all reference texts; lower orders count in how many contexts a gram occurs."""
+    """Count all reference texts; lower orders count in how many contexts a gram occurs.
+
+    Grams of the highest order with less than ``least_share`` of all its counts stay in the table ``rare``.
+    """
     bound_batches(docs)
 
     def count(batches):
@@ -109,9 +129,12 @@ def train(docs: DataFrame, text: str = "text", least_share: float = 5e-7) -> Mod
     for order in range(1, ORDER + 1):
         table = counts[order]
         total, *few = table.agg(F.sum("n"), *(F.count_if(F.col("n") == i) for i in (1, 2, 3, 4))).first()
-        totals = table.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("total"))
-        kept = table.filter(F.col("n") >= least_share * (total or 0)).withColumn("context", F.shiftright("gram", 8)).join(totals, "context").select("gram", "n", "total").toArrow()
-        model.add_order(*(kept.column(c).to_numpy() for c in ("gram", "n", "total")), discounts(*few))
+        contexts = table.groupBy(F.shiftright("gram", 8).alias("context")).agg(
+            F.sum("n").alias("total"), *(F.count_if(having).alias(name) for name, having in (
+                ("once", F.col("n") == 1), ("twice", F.col("n") == 2), ("more", F.col("n") > 2))))
+        frequent = F.col("n") >= (least_share * (total or 0) if order == ORDER else 0)
+        model.add_order(*(tuple(c.to_numpy() for c in part.toArrow().columns) for part in (table.filter(frequent), contexts)), discounts(*few))
+    model.rare = table.filter(~frequent)
     return model
 
 
@@ -137,18 +160,38 @@ def judge(docs: DataFrame, model: Model, keep: list[str], text: str = "text", la
         held = shared.value
 
         def run(batch):
-            parts = []
+            parts, lacking = [], []
             for texts in slices(batch.column(text)):
                 stream, starts = texts.stream()
                 found = measures(texts)
-                found["log_perplexity"] = -np.add.reduceat(np.log(held.chance(grams(stream))), starts[:-1]) / np.diff(starts)
+                places = grams(stream)
+                chances, missed = held.look_up(places)
+                found["log_perplexity"] = -np.add.reduceat(np.log(chances), starts[:-1]) / np.diff(starts)
+                found["_bytes"] = np.diff(starts)
                 parts.append(list(found.values()))
-            return [np.concatenate(x) for x in zip(*parts)]
+                lacking.append(pa.ListArray.from_arrays(np.searchsorted(missed, starts).astype(np.int32), pa.array(places[missed])))
+            return [*(np.concatenate(x) for x in zip(*parts)), pa.concat_arrays(lacking)]
         return run
 
-    fields = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
+    def gain(batches):
+        held = shared.value
+        for batch in batches:
+            keys, counts = (c.to_numpy() for c in batch.columns)
+            added = np.log1p(held.own(keys, counts, ORDER) / held.shorter(keys, ORDER))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(added)], ["gram", "gain"])
+
+    fields = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double, "
+              "_bytes long, _missed array<long>")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    scored = materialize(annotate(docs.withColumn("_lang", F.col(f"`{lang}`")), [*keep, "_lang"], fields, start, [text]).withColumn("base_failed", failed))
+    first = materialize(annotate(docs.withColumn("_lang", F.col(f"`{lang}`")), [*keep, "_lang"], fields, start, [text])
+                        .withColumns({"base_failed": failed, "_row": F.monotonically_increasing_id()}))
+    # Rare grams make a text likelier than the arrays alone say.
+    gains = (first.select("_row", F.explode("_missed").alias("gram")).join(model.rare.mapInArrow(gain, "gram long, gain double"), "gram")
+             .groupBy("_row").agg(F.sum("gain").alias("_gain")))
+    scored = materialize(first.drop("_missed").join(gains, "_row", "left")
+                         .withColumn("log_perplexity", F.col("log_perplexity") - F.coalesce("_gain", F.lit(0.0)) / F.col("_bytes"))
+                         .drop("_row", "_gain", "_bytes"))
+    release(first)
     good = scored.filter("not base_failed")
     middle = good.groupBy(F.col("_lang").alias("_band")).agg(F.percentile_approx("log_perplexity", 0.5, 10000).alias("_middle"))
     off = (F.col("log_perplexity") - F.col("_middle")) / F.sqrt(F.lit(LENGTH_FREE) + 1 / F.greatest("n_words", F.lit(1)))

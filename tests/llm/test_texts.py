@@ -103,6 +103,14 @@ def test_near_duplicates_from_one_template(spark):
     assert {r.doc_id: r.group_id for r in near_duplicates.groups(docs).collect()} == dict(enumerate(group))
 
 
+def test_rare_grams_count(docs):
+    """Perplexities are the same whether tasks hold all n-grams or only the frequent ones."""
+    every, few = (perplexity.train(docs, least_share=share) for share in (0, 1e-3))
+    assert len(few.keys[-1]) < len(every.keys[-1]) / 2
+    whole, split = (sorted((r.n_words, r.perplexity) for r in perplexity.judge(docs, m, ["doc_id"]).collect()) for m in (every, few))
+    assert len(whole) == 15 and np.allclose(whole, split, rtol=1e-9)
+
+
 def test_quality_measures(docs):
     got = {r.doc_id: r for r in perplexity.judge(docs, perplexity.train(docs), ["doc_id"]).collect()}
     assert len(got) == 14
