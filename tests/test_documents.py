@@ -109,3 +109,11 @@ def test_retained_payload_keeps_unknown_keys(spark):
     parsed = _fetches(spark, [_doc(extra={"k": 1})])
     kept = D.retain_payloads(D.valid_documents(parsed)).filter(F.col("entity") == "document").first()
     assert json.loads(kept["raw_payload"])["extra"] == {"k": 1}
+
+
+def test_width_verdict_needs_no_flattened_tasks(spark, capsys):
+    docs = D.valid_documents(_fetches(spark, [_doc()]))
+    D.normalize_documents(docs).select("seq", "document_rejected").explain()
+    plan = capsys.readouterr().out
+    assert "document_rejected" in plan
+    assert "start_time" not in plan
