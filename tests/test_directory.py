@@ -10,7 +10,7 @@ import pytest
 from sluice.operators.departments import TreeTooDeepError, build_paths, orphan_edges, sync_tree
 from sluice.operators.users import user_history
 from sluice.plans.catalog import merge_template_names
-from sluice.plans.directory import directory_outcomes, sync_directory, sync_outcomes
+from sluice.plans.directory import directory_outcomes, representative_user, sync_directory, sync_outcomes
 from sluice.sources.landed import LANDED_SCHEMAS
 
 T0 = datetime(2026, 4, 1)
@@ -117,3 +117,8 @@ def test_empty_crawl_writes_its_root(spark, tmp_path):
         spark.createDataFrame(rows.get(table, []), LANDED_SCHEMAS[table]).write.parquet(str(tmp_path / f"{table}.parquet"))
     got = {r.corp_id: r.tree_rows for r in sync_directory(spark, str(tmp_path)).collect()}
     assert got == {"none": 1, "failed": 0, "one": 2}
+
+
+def test_representative_user_parses_documents_once(spark, small):
+    read = representative_user(spark, small).inputFiles()
+    assert read and not any("detail_responses" in file for file in read)
