@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.users import user_history
-from sluice.plans import reads
+from sluice.plans import archive_tables, reads
 from sluice.plans.common import archived_fields, archived_instances, archived_tasks, landed, normalized_documents
 from sluice.plans.stored_tables import find_form_values, form_entries, merge_documents, stored_table, update_history, update_user_history
 from sluice.session import materialize
@@ -74,3 +74,10 @@ def test_written_versions(spark, small, tmp_path):
     expected = history.filter((F.col("valid_from") >= since) | (F.col("valid_to") >= since))
     assert rows_of(written, columns) == rows_of(expected, columns)
     assert {r.action for r in written.collect()} == {"opened", "closed"}
+
+
+def test_archive_tables_share_parsed_documents(spark, small):
+    tables = archive_tables.archive_tables(spark, small, "2026-07-01 00:00:00")
+    read = [set(tables[name].inputFiles()) for name in ("approval_instance", "approval_task", "form_field")]
+    assert read[0] and read[0] == read[1] == read[2]
+    assert not any("detail_responses" in file for file in read[0])
