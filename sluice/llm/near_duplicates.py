@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sluice.session import materialize, release
+from sluice.session import materialize
 
 from .components import components
 from .tasks import annotate, bound_batches
@@ -66,6 +66,17 @@ def sketches(text: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted 32-bit keys as the steps between them, all first bytes before all second ones: the last compress to little."""
+    return np.diff(keys, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    """The keys that ``pack_keys`` was given."""
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def levels(texts: DataFrame) -> np.ndarray:
     """How common shingles are: two bits for each of 2**SLOT_BITS slots, the highest level of the shingles in it.
 
@@ -81,8 +92,8 @@ def levels(texts: DataFrame) -> np.ndarray:
             keys = np.sort(np.concatenate(held) >> np.uint64(32 - bits))
             cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
             full = np.flatnonzero(np.diff(cuts))
-            return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.ListArray.from_arrays(
-                np.append(cuts[full], len(keys)).astype(np.int32), pa.array(keys.astype(np.uint32).view(np.int32)))], ["part", "keys"])
+            return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(
+                [pack_keys(keys[cuts[part]:cuts[part + 1]].astype(np.uint32)) for part in full], pa.binary())], ["part", "keys"])
 
         held, n = [], 0
         for batch in batches:
@@ -100,7 +111,7 @@ def levels(texts: DataFrame) -> np.ndarray:
         seen = {}
         for batch in batches:
             for part, keys in zip(batch.column("part").to_pylist(), batch.column("keys")):
-                seen.setdefault(part, []).append(keys.values.to_numpy().view(np.uint32))
+                seen.setdefault(part, []).append(unpack_keys(keys.as_py()))
         for part, keys in seen.items():
             found, counts = np.unique(np.concatenate(keys), return_counts=True)
             out = np.zeros(width, np.uint8)
@@ -109,7 +120,7 @@ def levels(texts: DataFrame) -> np.ndarray:
             packed = out[::4] | out[1::4] << 2 | out[2::4] << 4 | out[3::4] << 6
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "levels": pa.array([packed.tobytes()])})
 
-    rows = (texts.select("text").mapInArrow(gather, "part int, keys array<int>")
+    rows = (texts.select("text").mapInArrow(gather, "part int, keys binary")
             .repartitionById(parts, "part").mapInArrow(mark, "part int, levels binary"))
     out = np.zeros((parts, width // 4), np.uint8)
     for part, packed in rows.toLocalIterator():
@@ -275,13 +286,11 @@ def links(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
         return lambda batch: [[alignment(x, y, 2 * least - 1) for x, y in zip(keys(batch.column("text_a")), keys(batch.column("text_b")))]]
 
     def compared(some):
-        wanted = some.select(F.col("a").alias("node")).union(some.select("b")).distinct()
-        needed = materialize(marked(source, wanted).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
-        side = lambda name: needed.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
-        made = materialize(annotate(some.select("a", "b").join(side("a"), "a").join(side("b"), "b"), ["a", "b"], "similarity double", align,
+        # Both sides read the same shuffle of the wanted texts, and no text is written in between.
+        wanted = marked(source, some.select(F.col("a").alias("node")).union(some.select("b"))).dropDuplicates(["node"])
+        side = lambda name: wanted.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
+        return materialize(annotate(some.select("a", "b").join(side("a"), "a").join(side("b"), "b"), ["a", "b"], "similarity double", align,
                                     ["text_a", "text_b"]).filter("similarity > 0"))
-        release(needed)
-        return made
 
     # Each text first meets the one it agrees with most.  That links nearly all of a group, and of the other pairs only
     # those between texts that are still apart are compared.

@@ -84,6 +84,20 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 5, 8, 9, 10, 11, 12]
 
 
+def test_comparing_texts_writes_none(docs, monkeypatch):
+    """Texts go to their comparison in one shuffle; only keys, sketches and similarities are written."""
+    written, write = [], near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", lambda df: written.extend(df.columns) or write(df))
+    near_duplicates.groups(docs).count()
+    assert "similarity" in written and not any(c.startswith("text") for c in written)
+
+
+def test_packed_keys_come_back():
+    for n in (0, 1, 1000):
+        keys = np.sort(np.random.default_rng(n).integers(0, 1 << 32, n, np.uint32))
+        assert (near_duplicates.unpack_keys(near_duplicates.pack_keys(keys)) == keys).all()
+
+
 def test_near_duplicates_from_one_template(spark):
     """Made-up texts: 300 fill the same template in their own way, and each has one near copy."""
     template, texts = prose("template", 240).split(), []
