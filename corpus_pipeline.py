@@ -55,9 +55,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
+    """Token ids of every document, and whether they decode to its text.
+
+    The ids are written before they are decoded: in one stage each task would need a Python process for either step, and
+    executors keep these for later stages.
+    """
     tokenizer = bpe.read_tokenizer()
-    encoded = bpe.encode(docs, tokenizer, ["doc_id", "source", "lang", "text"])
+    encoded = materialize(bpe.encode(docs, tokenizer, ["doc_id", "source", "lang", "text"]))
     decoded = bpe.decode(encoded, tokenizer, ["doc_id", "source", "lang", "text", "ids"])
     return decoded.select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids",
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))

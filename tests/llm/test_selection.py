@@ -132,3 +132,14 @@ def test_pipeline(spark, small):
 
     got = corpus_pipeline.run(spark, small)
     assert got.count() > 0 and got.filter("not decodes").count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizers")
+def test_tokens_decode_in_a_stage_of_their_own(spark):
+    """Encoding and decoding never hold a Python process each in the same task."""
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "a", "en", "two words"), (2, None, None, None)], "doc_id long, source string, lang string, text string")
+    made = corpus_pipeline.tokens(spark, docs, "")
+    assert made._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: r.decodes for r in made.collect()} == {1: True, 2: True}
