@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sluice.session import materialize
 
 
+def _both(a: str, b: str, c: str, d: str) -> Column:
+    """Two edges from each row, a-b and c-d.  A union would plan and run everything before it twice."""
+    edge = lambda x, y: F.struct(F.col(x).alias("a"), F.col(y).alias("b"))
+    return F.inline(F.array(edge(a, b), edge(c, d)))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Map each node of the edges (a, b) to the smallest node of its component: columns node, root.
 
@@ -22,10 +28,7 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 edges.select(F.col("b"), F.col("b")).distinct())
         state = mark
-        both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        hung = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
-        linked = hung.join(lowest, "a")
-        edges = materialize(linked.filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                            .union(linked.select("a", F.col("low").alias("b"))).distinct())
+        lowest = edges.select(_both("a", "b", "b", "a")).groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        hung = edges.join(lowest.withColumnRenamed("a", "b"), "b").select("a", F.col("low").alias("b"))
+        linked = hung.join(hung.groupBy("a").agg(F.min("b").alias("low")), "a")
+        edges = materialize(linked.select(_both("b", "low", "a", "low")).filter("a <> b").distinct())

@@ -143,3 +143,15 @@ def test_tokens_decode_in_a_stage_of_their_own(spark):
     made = corpus_pipeline.tokens(spark, docs, "")
     assert made._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
     assert {r.doc_id: r.decodes for r in made.collect()} == {1: True, 2: True}
+
+
+def test_components_plan_stays_small(spark, monkeypatch):
+    """Chains and a hub come down to their smallest nodes, and each round reads its edges only a few times."""
+    from sluice.llm import components as module
+
+    read, kept = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda df: read.append(df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")) or kept(df))
+    edges = [(i, i + 1) for i in range(100, 120)] + [(7, i) for i in range(200, 260)] + [(5, 5), (1, 7), (300, 299), (299, 300)]
+    got = {(r.node, r.root) for r in module.components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {(i, 100) for i in range(100, 121)} | {(i, 1) for i in (1, 7, *range(200, 260))} | {(299, 299), (300, 299)}
+    assert len(read) > 2 and 0 < max(read[1:]) <= 4
