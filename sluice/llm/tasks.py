@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 
 import numpy as np
@@ -19,6 +20,17 @@ def bound_batches(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    Executors keep Python processes for later tasks.  Without this, each goes on holding the most that any of its tasks took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def annotate(df: DataFrame, keep: list[str], fields: str, start: Callable[[], Callable[[pa.RecordBatch], list]],
              needs: list[str] = ()) -> DataFrame:
     """The columns ``keep`` of ``df`` and new columns ``fields`` (a DDL string) computed batch by batch.
@@ -39,6 +51,8 @@ def annotate(df: DataFrame, keep: list[str], fields: str, start: Callable[[], Ca
             if batch.num_rows:
                 made = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(function(batch), types)]
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + made, names=names)
+        function = batch = made = None
+        return_memory()
 
     return source.mapInArrow(run, schema)
 

@@ -3,6 +3,8 @@
 import math
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +157,22 @@ def test_components_plan_stays_small(spark, monkeypatch):
     got = {(r.node, r.root) for r in module.components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {(i, 100) for i in range(100, 121)} | {(i, 1) for i in (1, 7, *range(200, 260))} | {(299, 299), (300, 299)}
     assert len(read) > 2 and 0 < max(read[1:]) <= 4
+
+
+def test_tasks_return_memory(spark, monkeypatch):
+    """A finished task gives back what it freed, even if a later block of memory is still in use."""
+    from sluice.llm import tasks
+
+    resident = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+    docs, runs, last = spark.range(1), [], []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, run, schema: runs.append(run))
+
+    def start():
+        held = [np.ones(8000) for _ in range(4000)]
+        last.append(np.ones(8000))
+        return lambda batch: [[len(held)]]
+
+    tasks.annotate(docs, ["id"], "n int", start)
+    before = resident()
+    assert [b.to_pydict() for b in runs[0]([pa.RecordBatch.from_pydict({"id": [0]})])] == [{"id": [0], "n": [4000]}]
+    assert resident() - before < 60
