write_archive_tables: parse the topic and the department edges once

Symptom: write_archive_tables read and deduplicated the change topic three times, and parsed the department listings again for each level of the tree.
Evidence: On 187,189 documents and 203,070 topic records, each filter on parsed envelopes repeated the JSON parse for every condition: registering tenants alone took a sixth of all CPU time.
Fix: The job stores the parsed envelopes once and gives them to the tenant registry and the event log; the walk down the departments stores its edges before the first level.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3776 -> 2733 s, shuffle 5.98 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 4.93 GB, longest task 111 -> 118 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 20247 -> 12755 s, shuffle 36.55 -> 31.35 GB, spill 0.00 -> 0.00 GB, read 23.31 -> 30.90 GB, longest task 319 -> 278 s, peak JVM execution memory of a task 649 -> 649 MB; with hot keys, at 1 GB of input CPU 4273 -> 2606 s, shuffle 6.36 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 4.93 GB, longest task 130 -> 102 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.session import materialize
+from sluice.session import materialize, release
 
 ROOT_ID = "1"
 ROOT_NAME = "ROOT"
@@ -45,15 +45,17 @@ def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int | None
     ``TreeTooDeepError`` instead of returning a truncated walk.  Each level is
     materialized (written to the shared checkpoint folder when there is one),
     so a level's plan is a scan of the previous level rather than the whole
-    walk so far, and a lost executor costs one level, not the walk.
+    walk so far, and a lost executor costs one level, not the walk.  The edges
+    are materialized too: every level joins them.
     """
     k = list(tree_key)
+    edges = materialize(edges.select(*k, "parent_dept_id", "dept_id", "name").distinct())
     conflicting = conflicting_trees(edges, k)
-    clean = edges.select(*k, "parent_dept_id", "dept_id", "name").distinct().join(conflicting, k, "left_anti")
+    clean = materialize(edges.join(conflicting, k, "left_anti"))
     trees = (clean if trees is None else trees.join(conflicting, k, "left_anti")).select(*k).distinct()
-    root = trees.select(*k, F.lit(ROOT_ID).alias("dept_id"), F.lit(None).cast("string").alias("parent_dept_id"),
-                        F.lit(ROOT_NAME).alias("name"), F.array(F.lit(ROOT_ID)).alias("path_ids"),
-                        F.array(F.lit(ROOT_NAME)).alias("path_names"))
+    root = materialize(trees.select(*k, F.lit(ROOT_ID).alias("dept_id"), F.lit(None).cast("string").alias("parent_dept_id"),
+                                    F.lit(ROOT_NAME).alias("name"), F.array(F.lit(ROOT_ID)).alias("path_ids"),
+                                    F.array(F.lit(ROOT_NAME)).alias("path_names")))
     levels = [root]
     frontier = root
     child = clean.select(*k, "parent_dept_id", F.col("dept_id").alias("_child"), F.col("name").alias("_name"))
@@ -72,6 +74,7 @@ def build_paths(edges: DataFrame, tree_key: Sequence[str], max_depth: int | None
             raise TreeTooDeepError(f"departments remain below depth {max_depth}")
         levels.append(nxt)
         frontier = nxt
+    release(edges, clean)
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)

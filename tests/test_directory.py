@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.operators.departments import TreeTooDeepError, build_paths, orphan_edges, sync_tree
 from sluice.operators.users import user_history
@@ -64,6 +65,22 @@ def _observations(spark, rows):
                                        "error_text string")
 
 
+def test_edges_are_computed_once_however_deep_the_tree(spark):
+    # Made-up edges: two rows that come twice, one without a parent, and a tenant whose root is a child.
+    rows = [("c", str(i), str(i + 1), f"d{i + 1}") for i in range(1, 6)] * 2 + [("c", None, "20", None), ("d", "1", "2", "x"), ("d", "2", "1", "y")]
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        computed.add(1)
+        return name
+
+    edges = spark.createDataFrame(rows, "corp_id string, parent_dept_id string, dept_id string, name string")
+    paths = build_paths(edges.withColumn("name", F.udf(counted)("name")), ["corp_id"])
+    assert {(r["corp_id"], r["dept_id"]): r["path_ids"] for r in paths.collect()} == {
+        ("c", str(i)): [str(n) for n in range(1, i + 1)] for i in range(1, 7)}
+    assert computed.value == len(rows)
+
+
 def test_history_opens_versions_on_hash_change(spark):
     # Made-up profiles of an invented user.
     a = (True, "李四", "工程师", None, ["2", "3"], None)
