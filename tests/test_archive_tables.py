@@ -1,7 +1,11 @@
-"""The job that writes the nine archive tables."""
+"""Jobs that build several archive tables from one reading of the topic."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.sql import functions as F
+
 from sluice.plans import common, events
 from sluice.plans.archive import computed_envelopes, load_inputs
 from sluice.plans.archive_tables import write_archive_tables
@@ -21,3 +25,22 @@ def test_writing_reads_the_topic_once_and_replaces_tables(spark, small, tmp_path
 def test_tenants_are_the_same_from_computed_envelopes(spark, odd):
     envelopes = computed_envelopes(load_inputs(spark, odd)).envelopes
     assert rows_of(events.register_tenants(spark, odd, envelopes=envelopes)) == rows_of(events.register_tenants(spark, odd))
+
+
+def test_live_approvals_parse_each_record_once(spark, small, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        parsed.add(1)
+        return text
+
+    def counted_inputs(spark, folder):
+        inputs = load_inputs(spark, folder)
+        # Unlike a plain function, this one is not moved behind the filters on records.
+        text = F.udf(counted).asNondeterministic()("raw_value")
+        return replace(inputs, envelopes=inputs.envelopes.withColumn("raw_value", text))
+
+    expected = rows_of(events.live_approvals_by_template(spark, small))
+    monkeypatch.setattr(events, "load_inputs", counted_inputs)
+    assert expected and rows_of(events.live_approvals_by_template(spark, small)) == expected
+    assert parsed.value == load_inputs(spark, small).envelopes.count()
