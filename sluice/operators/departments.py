write_archive_tables: find the complete department crawls once

Symptom: write_archive_tables scanned every level of the department tree again for each use of the list of complete crawls.
Evidence: With 18,736 documents, the plans of one run had 129 scans and 62 exchanges, many of them for the few hundred rows of the department tree.
Fix: The department sync stores the list of complete crawls, which it reads three times; the tree's levels are then read twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3776 -> 2733 s, shuffle 5.98 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 4.93 GB, longest task 111 -> 118 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 20247 -> 12755 s, shuffle 36.55 -> 31.35 GB, spill 0.00 -> 0.00 GB, read 23.31 -> 30.90 GB, longest task 319 -> 278 s, peak JVM execution memory of a task 649 -> 649 MB; with hot keys, at 1 GB of input CPU 4273 -> 2606 s, shuffle 6.36 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 4.93 GB, longest task 130 -> 102 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -106,8 +106,9 @@ def sync_tree(paths: DataFrame, crawls: DataFrame) -> DataFrame:
     is current when the tenant's latest complete crawl wrote it, otherwise it
     was retired by the first complete crawl after its last write.
     """
-    complete = (crawls.filter("complete").select("corp_id", "crawl_started_at")
-                .join(paths.select("corp_id", "crawl_started_at").distinct(), ["corp_id", "crawl_started_at"], "left_semi"))
+    # Each use below would read every level of the tree again.
+    complete = materialize(crawls.filter("complete").select("corp_id", "crawl_started_at")
+                           .join(paths.select("corp_id", "crawl_started_at").distinct(), ["corp_id", "crawl_started_at"], "left_semi"))
     written = paths.join(complete, ["corp_id", "crawl_started_at"], "left_semi")
     t = F.col("crawl_started_at")
     per_dept = written.groupBy("corp_id", "dept_id").agg(

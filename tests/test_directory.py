@@ -113,6 +113,22 @@ def test_sync_keeps_the_tree_unless_a_crawl_is_complete_and_consistent(spark):
     assert tree["b", "10"].last_sync_at == first
 
 
+def test_sync_reads_the_paths_twice(spark):
+    """Made-up paths of one crawl are read to find the crawls that count, and for the tree itself."""
+    rows, at = spark.sparkContext.accumulator(0), datetime(2026, 1, 1)
+
+    def counted(corp):
+        rows.add(1)
+        return corp
+
+    edges = spark.createDataFrame([("a", at, "1", "10", "sales"), ("a", at, "10", "11", "north")],
+                                  "corp_id string, crawl_started_at timestamp, parent_dept_id string, dept_id string, name string")
+    crawls = spark.createDataFrame([("a", at, True)], "corp_id string, crawl_started_at timestamp, complete boolean")
+    paths = build_paths(edges, ["corp_id", "crawl_started_at"]).withColumn("corp_id", F.udf(counted).asNondeterministic()("corp_id"))
+    assert {r.dept_id for r in sync_tree(paths, crawls).collect()} == {"1", "10", "11"}
+    assert rows.value == 2 * 3
+
+
 def test_sync_outcomes_count_templates_and_users(spark, small):
     as_of = "2026-07-01 00:00:00"
     got = {(r["corp_id"], r["entity"], r["action"]): r["count"] for r in sync_outcomes(spark, small, as_of).collect()}
